@@ -100,33 +100,29 @@ def attach_percentiles(
     return df.join(wide, [*group, *keys], "left")
 
 
-def attach_position(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    lead_text: str,
-    second_text: str | None = None,
-    name: str = "position",
-) -> DataFrame:
-    """Number rows 1..n within ``group`` by ``order`` (a total order, ascending).
+def number_rows(df: DataFrame, group: Sequence[str], order: Sequence, bucket: Column, name: str) -> DataFrame:
+    """Number rows 1..n within ``group`` by ``order`` (a total order).
 
-    ``order`` must start with the text column ``lead_text`` (then optionally
-    ``second_text``); the bucket is that leading text plus a byte prefix of the
-    second, which splits a large group into ordered ranges.
+    ``bucket`` must be monotone in ``order``: rows earlier in the order never
+    get a larger bucket. Buckets are counted and prefix-summed per group (a
+    small table), then each (group, bucket) is numbered in its own task.
     """
-    if second_text is not None:
-        bucket = F.struct(F.col(lead_text).alias("b0"), text_bucket(F.col(second_text)).alias("b1"))
-    else:
-        bucket = F.struct(text_bucket(F.col(lead_text)).alias("b0"))
     staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_in"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_in").over(before), F.lit(0))).drop("_in")
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
     joined = staged.join(counts, [*group, "_bucket"], "inner")
-    return joined.withColumn(
-        name, (F.col("_offset") + F.row_number().over(within)).cast("int")
-    ).drop("_bucket", "_offset")
+    return joined.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int")).drop(
+        "_bucket", "_offset"
+    )
+
+
+def attach_position(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows by (Category, Food, ...) ascending; buckets split on Category
+    and a byte prefix of Food, so one large table spreads over many tasks."""
+    bucket = F.struct(F.col("Category").alias("b0"), text_bucket(F.col("Food")).alias("b1"))
+    return number_rows(df, group, [F.col(c) for c in order], bucket, name)
 
 
 SCORED_ORDER = ["Category", "Food", "row_index"]
@@ -143,7 +139,7 @@ def score_rows(typed: DataFrame, measures: Measures, pooled: bool = False) -> Da
     keys = ["row_index"] if not pooled else ["path", "row_index"]
     scored = attach_percentiles(with_sums, keys, group, dict(SUM_PREFIXES))
     order = ["Category", "Food", "path", "row_index"] if pooled else SCORED_ORDER
-    scored = attach_position(scored, group, order, "Category", "Food")
+    scored = attach_position(scored, group, order)
     return scored.select("path", "row_index", "position", *scored_columns(measures))
 
 

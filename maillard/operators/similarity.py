@@ -7,13 +7,13 @@ check, never cross-joined. Distances are built-in array expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maillard.functions.buckets import text_bucket, value_bucket
 from maillard.functions.vectors import cosine_distance, is_usable, unusable_reason
 from maillard.operators.joins import checked_broadcast
-from maillard.operators.scoring import top_by
+from maillard.operators.scoring import number_rows, top_by
 
 ANCHOR_TEXT = "Food"
 # A distance may exceed [0, 1] by this much from rounding alone.
@@ -133,19 +133,6 @@ def centrality(texts: DataFrame, usable: DataFrame, encoder: str, strict: bool =
     return d.withColumn("centrality", F.lit(100.0) * (F.lit(1.0) - scaled)).drop("lo", "hi")
 
 
-def number_rows(df: DataFrame, group: list[str], order: list, bucket, name: str) -> DataFrame:
-    """Number rows 1..n per group by ``order``; ``bucket`` must be monotone in it."""
-    staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_in"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_offset", F.coalesce(F.sum("_in").over(before), F.lit(0))).drop("_in")
-    within = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    joined = staged.join(counts, [*group, "_bucket"], "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int")).drop(
-        "_bucket", "_offset"
-    )
-
-
 def descending_nulls_last_bucket(value, tiebreak_bucket):
     """Bucket for ordering by ``value`` descending, nulls last; null rows split by ``tiebreak_bucket``."""
     return F.struct(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from maillard.operators import neighbours as nb
 from maillard.operators import similarity as sim
 from maillard.operators.joins import checked_broadcast
+from maillard.operators.scoring import number_rows
 from maillard.operators.embedding import append_vectors, embed_texts, hashed_trigram_encoder, letter_counts
 from maillard.plans.extracts import ExtractPlan
 from maillard.session import run_folder
@@ -105,7 +106,7 @@ def scored_table_with_centrality(spark: SparkSession, root: str) -> DataFrame:
     )
     c = F.col("FoodCentrality")
     bucket = sim.descending_nulls_last_bucket(c, F.floor(F.col("position") / F.lit(4096)))
-    ranked = sim.number_rows(rows, ["path"], [(-c).asc_nulls_last(), F.col("position")], bucket, "rank")
+    ranked = number_rows(rows, ["path"], [(-c).asc_nulls_last(), F.col("position")], bucket, "rank")
     return ranked.select("path", "row_index", "Food", "FoodCentrality", "rank")
 
 
