@@ -22,10 +22,14 @@ from maillard.sources.tables import Corpus
 class ExtractPlan:
     """The stages from raw row extractions to scored tables, built lazily."""
 
-    def __init__(self, spark: SparkSession, root: str, extracts: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, extracts: DataFrame | None = None,
+                 current: DataFrame | None = None):
+        """``extracts`` replaces the row_extracts table; ``current`` replaces the
+        current rows outright (rows of one extraction per path, e.g. Word files)."""
         self.spark = spark
         self.corpus = Corpus(spark, root)
         self._extracts = extracts
+        self._current = current
 
     @cached_property
     def measures(self) -> Measures:
@@ -41,6 +45,8 @@ class ExtractPlan:
 
     @cached_property
     def current(self) -> DataFrame:
+        if self._current is not None:
+            return self._current
         return ex.current_rows(self.extracts)
 
     @cached_property
@@ -67,6 +73,10 @@ class ExtractPlan:
     def published_names(self) -> list[str]:
         return published_names(self.measures)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        return summaries.summary_by_label(self.scored, self.methods)
+
 
 def current_row_extracts(spark: SparkSession, root: str) -> DataFrame:
     """The current row set: each file's latest extraction, re-deliveries once."""
