@@ -71,4 +71,5 @@ def display_number(c: Column) -> Column:
     fixed = F.format_string("%.2f", rounded)
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", "")
     trimmed = F.when(trimmed == F.lit("-0"), F.lit("0")).otherwise(trimmed)
-    return F.coalesce(trimmed, F.lit(""))
+    # format_string renders null as the text 'null'; a missing value shows as ''.
+    return F.when(c.isNull(), F.lit("")).otherwise(trimmed)

@@ -48,7 +48,11 @@ def nearest_centre(dists: Column) -> Column:
 
 
 def fit_centres(vecs: DataFrame, k: int, seed: int = 7, max_iter: int = 20) -> list[list[float]]:
-    """k-means centres of the unit vectors (Spark ML, Euclidean)."""
+    """k-means centres of the unit vectors (Spark ML, Euclidean); one centre is the mean."""
+    if k <= 1:
+        dim = len(vecs.select("u").first()["u"])
+        mean = vecs.agg(F.array(*[F.avg(F.col("u")[i]) for i in range(dim)]).alias("c")).first()["c"]
+        return [list(map(float, mean))]
     data = vecs.select(array_to_vector(F.col("u")).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, distanceMeasure="euclidean").fit(data)
     return [list(map(float, c)) for c in model.clusterCenters()]
