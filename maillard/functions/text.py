@@ -20,6 +20,13 @@ WHITE_SPACE_CLASS = (
 # Leading or trailing white space; works in Java regex and RE2 alike.
 EDGE_SPACE_PATTERN = "^" + WHITE_SPACE_CLASS + "+|" + WHITE_SPACE_CLASS + r"+\z"
 
+# The same white-space set as characters, for trim (no regular expression).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A decimal number: optional sign, digits with an optional point and fraction,
 # or a point and fraction, then an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -27,7 +34,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def strip_text(c: Column) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
+    return F.trim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def strip_cell(c: Column) -> Column:

@@ -76,26 +76,33 @@ def promote_header(rows: DataFrame, measures: Measures) -> DataFrame:
     )
 
 
+def _is_malformed(measure: str) -> Column:
+    """The measure's cell is present in this row and is neither a number nor 'nan'."""
+    pos = F.col(pos_col(measure))
+    present = F.size(F.col("cells")) >= pos
+    return present & ~is_measure_text(strip_cell(cell_at(pos)))
+
+
+def _malformed_count(measures: Measures) -> Column:
+    """Malformed measure cells in a data row (plain expressions, code-generated)."""
+    total = F.lit(0)
+    for m in measures.names:
+        total = total + _is_malformed(m).cast("int")
+    return total
+
+
 def _malformed_measures(measures: Measures) -> Column:
     """Per data row: the (measure, raw) pairs whose cell is present but malformed."""
     entries = F.array(
         *[
-            F.struct(
-                F.lit(m).alias("measure"),
-                F.col(pos_col(m)).alias("pos"),
+            F.when(
+                _is_malformed(m),
+                F.struct(F.lit(m).alias("measure"), F.coalesce(cell_at(F.col(pos_col(m))), F.lit("")).alias("raw")),
             )
             for m in measures.names
         ]
     )
-    present = F.filter(entries, lambda e: F.size(F.col("cells")) >= e["pos"])
-    with_raw = F.transform(
-        present,
-        lambda e: F.struct(
-            e["measure"].alias("measure"),
-            F.coalesce(F.get(F.col("cells"), e["pos"] - 1), F.lit("")).alias("raw"),
-        ),
-    )
-    return F.filter(with_raw, lambda e: ~is_measure_text(strip_cell(e["raw"])))
+    return F.filter(entries, lambda e: e.isNotNull())
 
 
 def table_checks(rows: DataFrame, measures: Measures, table_index: int = 0) -> DataFrame:
@@ -112,7 +119,7 @@ def table_checks(rows: DataFrame, measures: Measures, table_index: int = 0) -> D
     per_row = data.join(facts.drop("table_index"), "path", "inner").select(
         "path",
         (F.size("cells") != F.col("ncols")).alias("ragged"),
-        F.size(_malformed_measures(measures)).alias("bad"),
+        _malformed_count(measures).alias("bad"),
     )
     per_path = per_row.groupBy("path").agg(
         F.max(F.col("ragged").cast("int")).alias("ragged"),

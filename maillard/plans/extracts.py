@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,23 @@ class ExtractPlan:
     """The stages from raw row extractions to scored tables, built lazily."""
 
     def __init__(self, spark: SparkSession, root: str, extracts: DataFrame | None = None,
-                 current: DataFrame | None = None):
+                 current: DataFrame | None = None, cache: bool = True):
         """``extracts`` replaces the row_extracts table; ``current`` replaces the
-        current rows outright (rows of one extraction per path, e.g. Word files)."""
+        current rows outright (rows of one extraction per path, e.g. Word files).
+
+        With ``cache`` the current rows and the typed rows are persisted
+        (memory, then local disk): every later stage reads them several times,
+        and without it each branch of the plan would recompute them. Lost
+        blocks are recomputed from the lineage.
+        """
         self.spark = spark
         self.corpus = Corpus(spark, root)
         self._extracts = extracts
         self._current = current
+        self._cache = cache
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._cache else df
 
     @cached_property
     def measures(self) -> Measures:
@@ -46,8 +57,8 @@ class ExtractPlan:
     @cached_property
     def current(self) -> DataFrame:
         if self._current is not None:
-            return self._current
-        return ex.current_rows(self.extracts)
+            return self._keep(self._current)
+        return self._keep(ex.current_rows(self.extracts))
 
     @cached_property
     def checks(self) -> DataFrame:
@@ -55,7 +66,7 @@ class ExtractPlan:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return tb.typed_rows(self.current, self.checks, self.measures)
+        return self._keep(tb.typed_rows(self.current, self.checks, self.measures))
 
     @cached_property
     def scored(self) -> DataFrame:
