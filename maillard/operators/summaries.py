@@ -59,8 +59,10 @@ def unlabelled_foods(scored: DataFrame, methods: Sequence[str]) -> DataFrame:
     return scored.where(suffix_label(F.col("Food"), methods).isNull()).select("path", "row_index", "Food")
 
 
-def category_summary(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("path", "Category").agg(
+def category_summary(scored: DataFrame, per_path: bool = True) -> DataFrame:
+    """Rows and the mean, least and greatest Total per category (per file, or corpus-wide)."""
+    group = ["path", "Category"] if per_path else ["Category"]
+    return scored.groupBy(*group).agg(
         F.count(F.lit(1)).alias("Count"),
         F.avg("Total").alias("AvgTotal"),
         F.min("Total").alias("MinTotal"),

@@ -174,6 +174,11 @@ def category_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.category_summary(ExtractPlan(spark, root).scored)
 
 
+def pooled_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per category over the whole corpus: rows and the mean, least and greatest Total."""
+    return summaries.category_summary(ExtractPlan(spark, root).scored, per_path=False)
+
+
 def food_across_files(spark: SparkSession, root: str) -> DataFrame:
     """Per food name across all files: files, rows and the spread of its Total."""
     return summaries.food_across_files(ExtractPlan(spark, root).scored)

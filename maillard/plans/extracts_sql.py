@@ -240,6 +240,13 @@ SELECT path, Category, count(*) AS Count, avg(Total) AS AvgTotal, min(Total) AS
 FROM scored GROUP BY path, Category"""
 )
 
+POOLED_CATEGORY_SUMMARY_SQL = (
+    _CHAIN + _SCORED
+    + """
+SELECT Category, count(*) AS Count, avg(Total) AS AvgTotal, min(Total) AS MinTotal, max(Total) AS MaxTotal
+FROM scored GROUP BY Category"""
+)
+
 FOOD_ACROSS_FILES_SQL = (
     _CHAIN + _SCORED
     + """
