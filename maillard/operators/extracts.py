@@ -52,16 +52,17 @@ def extraction_revisions(extracts: DataFrame) -> DataFrame:
         )
         .where(F.col("old_extracted_at").isNotNull())
     )
-    tagged = rows.join(
-        pairs,
-        (rows.path == pairs.path)
-        & ((rows.extracted_at == pairs.new_extracted_at) | (rows.extracted_at == pairs.old_extracted_at)),
-        "inner",
-    ).select(
-        rows.path, "table_index", "row_index", "cells",
-        (rows.extracted_at == pairs.new_extracted_at).alias("is_new"),
-        "old_extracted_at", "new_extracted_at",
-    ).distinct()
+    # Each row of the two compared extractions, tagged new or old (joins by name).
+    tagged = (
+        rows.join(pairs, "path", "inner")
+        .where((F.col("extracted_at") == F.col("new_extracted_at")) | (F.col("extracted_at") == F.col("old_extracted_at")))
+        .select(
+            "path", "table_index", "row_index", "cells",
+            (F.col("extracted_at") == F.col("new_extracted_at")).alias("is_new"),
+            "old_extracted_at", "new_extracted_at",
+        )
+        .distinct()
+    )
     new = tagged.where("is_new").select(
         *ROW_KEY, F.col("cells").alias("new_cells"), "old_extracted_at", "new_extracted_at"
     )

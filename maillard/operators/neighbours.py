@@ -8,17 +8,21 @@ the triangle inequality a member x of cell j is at least
 exceeds q's current k-th distance are skipped. No job forms all pairs.
 
 Centres are at most a few hundred vectors; they travel inside the plan as a
-literal, and the per-cell radii likewise.
+literal, and the per-cell radii likewise. Distances are computed in blocks of
+at most BLOCK x BLOCK vectors with one numpy matrix product per block, inside
+``applyInPandas`` groups keyed by (cell, member chunk, query chunk).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maillard.functions.vectors import cosine_distance, normalized
+from maillard.functions.vectors import normalized
 from maillard.operators.scoring import top_by
 
 # Cells hold about this many vectors; at most MAX_CELLS cells.
@@ -26,6 +30,8 @@ CELL_SIZE = 64
 MAX_CELLS = 256
 # Slack on the pruning bound, far above double rounding of unit-vector distances.
 BOUND_SLACK = 1e-6
+# Rows a side of one distance block (a BLOCK x BLOCK matrix product in one task).
+BLOCK = 512
 
 
 def unit_vectors(usable: DataFrame) -> DataFrame:
@@ -130,12 +136,76 @@ def _cells(vecs: DataFrame, n: int, seed: int) -> tuple[DataFrame, list[list[flo
     return placed, centres, radii
 
 
-def _pairs(probes: DataFrame, members: DataFrame) -> DataFrame:
-    joined = probes.join(members, "cell", "inner").where(F.col("text") != F.col("neighbour"))
-    return joined.select(
-        "text", "neighbour",
-        cosine_distance(F.col("embedding"), F.col("n_embedding")).alias("distance"),
+def _chunk_counts(placed: DataFrame, visits: DataFrame, cells: int) -> tuple[list[int], list[int]]:
+    """Member and query chunks per cell, so that no block exceeds BLOCK rows a side.
+
+    One small aggregate per cell (at most MAX_CELLS rows) is read on the driver.
+    """
+    members = {r["cell"]: r["n"] for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    queries = {r["cell"]: r["n"] for r in visits.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    m = [max(1, -(-members.get(c, 0) // BLOCK)) for c in range(cells)]
+    q = [max(1, -(-queries.get(c, 0) // BLOCK)) for c in range(cells)]
+    return m, q
+
+
+def _block_schema() -> str:
+    return "text string, neighbour string, distance double"
+
+
+def _block_nearest(k: int):
+    """Per block: exact distances of every query to every member, keep k per query."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["role"] == 0]
+        m = pdf[pdf["role"] == 1].sort_values("text", kind="stable")
+        if q.empty or m.empty:
+            # Typed empty columns: untyped empty lists do not convert to Arrow.
+            return pd.DataFrame({
+                "text": pd.Series([], dtype=object),
+                "neighbour": pd.Series([], dtype=object),
+                "distance": pd.Series([], dtype="float64"),
+            })
+        qv = np.stack(q["u"].to_numpy())
+        mv = np.stack(m["u"].to_numpy())
+        dist = 1.0 - qv @ mv.T
+        names = m["text"].to_numpy()
+        qnames = q["text"].to_numpy()
+        dist[qnames[:, None] == names[None, :]] = np.inf
+        take = min(k, len(names))
+        # Stable sort over members already in text order: ties go to the smaller text.
+        order = np.argsort(dist, axis=1, kind="stable")[:, :take]
+        rows = np.repeat(np.arange(len(qnames)), take)
+        cols = order.reshape(-1)
+        d = dist[rows, cols]
+        keep = np.isfinite(d)
+        return pd.DataFrame({"text": qnames[rows][keep], "neighbour": names[cols][keep], "distance": d[keep]})
+
+    return run
+
+
+def _pairs_top_k(visits: DataFrame, placed: DataFrame, cells: int, k: int) -> DataFrame:
+    """For every (text, cell) visit, the k nearest members of that cell.
+
+    Visits and members meet in blocks of at most BLOCK x BLOCK rows, keyed by
+    (cell, member chunk, query chunk); each block is one numpy matrix product.
+    """
+    m_chunks, q_chunks = _chunk_counts(placed, visits, cells)
+    mc, qc = F.lit(m_chunks), F.lit(q_chunks)
+    cell1 = F.col("cell") + F.lit(1)
+    members = placed.select("cell", "text", "u").select(
+        "cell", "text", "u",
+        F.pmod(F.xxhash64("text"), F.element_at(mc, cell1)).alias("mchunk"),
+        F.explode(F.sequence(F.lit(0), F.element_at(qc, cell1) - 1)).alias("qchunk"),
+        F.lit(1).alias("role"),
+    )
+    queries = visits.select("cell", "text", "u").select(
+        "cell", "text", "u",
+        F.explode(F.sequence(F.lit(0), F.element_at(mc, cell1) - 1)).alias("mchunk"),
+        F.pmod(F.xxhash64("text"), F.element_at(qc, cell1)).alias("qchunk"),
+        F.lit(0).alias("role"),
     )
+    blocks = members.unionByName(queries).groupBy("cell", "mchunk", "qchunk")
+    return blocks.applyInPandas(_block_nearest(k), _block_schema())
 
 
 def nearest(vecs: DataFrame, k: int, exact: bool = True, probes: int = 3, seed: int = 7) -> DataFrame:
@@ -149,37 +219,32 @@ def nearest(vecs: DataFrame, k: int, exact: bool = True, probes: int = 3, seed:
         return vecs.select("text", F.lit(0).alias("rank"), F.col("text").alias("neighbour"), F.lit(0.0).alias("distance"))
     placed, centres, radii = _cells(vecs, n, seed)
     placed = placed.checkpoint()
-    members = placed.select(
-        "cell", F.col("text").alias("neighbour"), F.col("embedding").alias("n_embedding")
-    )
+    cells = len(centres)
     order = F.transform(F.col("_d"), lambda d, i: F.struct(d.alias("d"), i.alias("i")))
     first = placed.select(
-        "text", "embedding",
-        F.explode(F.slice(F.array_sort(order), 1, probes)).alias("p"),
-    ).select("text", "embedding", F.col("p.i").cast("int").alias("cell"))
-    found = _pairs(first, members)
-    best = top_by(found, ["text"], [F.col("distance"), F.col("neighbour")], k)
+        "text", "u", F.explode(F.slice(F.array_sort(order), 1, probes)).alias("p"),
+    ).select("text", "u", F.col("p.i").cast("int").alias("cell"))
+    found = _pairs_top_k(first, placed, cells, k)
+    best = top_by(found, ["text"], [F.col("distance"), F.col("neighbour")], k).checkpoint()
+    want = min(k, n - 1)
     if not exact:
-        short = best.groupBy("text").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= min(k, n - 1))
-        complete = best.join(short.select("text"), "text", "left_semi")
-        missing = placed.join(short.select("text"), "text", "left_anti")
-        rest = _exact_rest(missing, members, centres, radii, k, probes, first_pairs=None)
+        full = best.groupBy("text").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= want)
+        complete = best.join(full.select("text"), "text", "left_semi")
+        missing = placed.join(full.select("text"), "text", "left_anti")
+        rest = _exact_rest(missing, placed, centres, radii, k, probes, first_pairs=None)
         out = complete.unionByName(rest)
         return out.select("text", F.col("rank").cast("int").alias("rank"), "neighbour", "distance")
-    best = best.checkpoint()
-    kth = best.groupBy("text").agg(
-        F.count(F.lit(1)).alias("m"), F.max("distance").alias("dk")
-    )
-    rest = _exact_rest(placed.join(kth, "text", "left"), members, centres, radii, k, probes, first_pairs=best)
+    kth = best.groupBy("text").agg(F.count(F.lit(1)).alias("m"), F.max("distance").alias("dk"))
+    rest = _exact_rest(placed.join(kth, "text", "left"), placed, centres, radii, k, probes, first_pairs=best)
     return rest.select("text", F.col("rank").cast("int").alias("rank"), "neighbour", "distance")
 
 
-def _exact_rest(placed: DataFrame, members: DataFrame, centres, radii, k: int, probes: int,
+def _exact_rest(queries: DataFrame, placed: DataFrame, centres, radii, k: int, probes: int,
                 first_pairs: DataFrame | None) -> DataFrame:
     """Second pass: visit every unprobed cell whose bound does not rule it out."""
     c = len(centres)
     lit_radii = F.lit(radii)
-    if "dk" in placed.columns:
+    if "dk" in queries.columns:
         # Unit vectors: cosine distance d equals half the squared Euclidean distance.
         reach = F.when(F.col("m") >= F.lit(k), F.sqrt(F.lit(2.0) * F.greatest(F.col("dk"), F.lit(0.0))))
     else:
@@ -199,12 +264,11 @@ def _exact_rest(placed: DataFrame, members: DataFrame, centres, radii, k: int, p
         ),
     )
     visits = (
-        placed.withColumn("_reach", reach)
+        queries.withColumn("_reach", reach)
         .withColumn("_probed", probed)
-        .select("text", "embedding", F.explode(cells).alias("cell"))
+        .select("text", "u", F.explode(cells).alias("cell"))
     )
-    found = _pairs(visits, members)
+    found = _pairs_top_k(visits, placed, c, k)
     if first_pairs is not None:
         found = found.unionByName(first_pairs.select("text", "neighbour", "distance"))
     return top_by(found, ["text"], [F.col("distance"), F.col("neighbour")], k)
-

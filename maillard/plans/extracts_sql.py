@@ -313,3 +313,26 @@ SELECT header, count(DISTINCT path) AS tables,
   list_filter(header, lambda h: NOT list_contains({_REQ_LIST}, h)) AS extra
 FROM hdr WHERE table_index = 0 GROUP BY header"""
 )
+
+EXTRACTION_REVISIONS_SQL = """
+WITH r AS (SELECT DISTINCT path, table_index, row_index, cells, extracted_at FROM row_extracts),
+t AS (
+  SELECT path, extracted_at, row_number() OVER (PARTITION BY path ORDER BY extracted_at DESC) AS k
+  FROM (SELECT DISTINCT path, extracted_at FROM r)
+),
+v AS (
+  SELECT path, max(extracted_at) FILTER (WHERE k = 1) AS new_at, max(extracted_at) FILTER (WHERE k = 2) AS old_at
+  FROM t GROUP BY path HAVING count(*) >= 2
+),
+n AS (SELECT r.*, v.old_at, v.new_at FROM r JOIN v ON r.path = v.path AND r.extracted_at = v.new_at),
+o AS (SELECT r.*, v.old_at, v.new_at FROM r JOIN v ON r.path = v.path AND r.extracted_at = v.old_at),
+j AS (
+  SELECT coalesce(n.path, o.path) AS path, coalesce(n.table_index, o.table_index) AS table_index,
+         coalesce(n.row_index, o.row_index) AS row_index,
+         CASE WHEN o.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'removed'
+              WHEN o.cells IS DISTINCT FROM n.cells THEN 'changed' END AS change,
+         coalesce(n.old_at, o.old_at) AS old_extracted_at, coalesce(n.new_at, o.new_at) AS new_extracted_at,
+         o.cells AS old_cells, n.cells AS new_cells
+  FROM n FULL OUTER JOIN o ON n.path = o.path AND n.table_index = o.table_index AND n.row_index = o.row_index
+)
+SELECT * FROM j WHERE change IS NOT NULL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from maillard.plans.extracts import ExtractPlan
 from maillard.plans.publish import default_output, publish_plan
 from maillard.operators import summaries
+from maillard.session import checkpoint_root
 from maillard.sources import word
 from maillard.sources.tables import Corpus
 
@@ -63,6 +64,7 @@ def word_file_summary_by_label(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_word_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole job on uploaded Word files; returns one manifest row per .docx path."""
+    checkpoint_root(spark)
     scan = _scan(spark, root).checkpoint()
     plan = word_plan(spark, root, scan)
     out = out or default_output(spark, "published-word-files", root)
