@@ -28,10 +28,10 @@ class ExtractPlan:
         """``extracts`` replaces the row_extracts table; ``current`` replaces the
         current rows outright (rows of one extraction per path, e.g. Word files).
 
-        With ``cache`` the current rows and the typed rows are persisted
-        (memory, then local disk): every later stage reads them several times,
-        and without it each branch of the plan would recompute them. Lost
-        blocks are recomputed from the lineage.
+        With ``cache`` the current rows, table checks, typed rows and scored
+        rows are persisted (memory, then local disk): later stages and jobs
+        read them several times, and without it each branch of a plan would
+        recompute them. Lost blocks are recomputed from the lineage.
         """
         self.spark = spark
         self.corpus = Corpus(spark, root)
@@ -62,7 +62,7 @@ class ExtractPlan:
 
     @cached_property
     def checks(self) -> DataFrame:
-        return tb.table_checks(self.current, self.measures)
+        return self._keep(tb.table_checks(self.current, self.measures))
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -70,7 +70,7 @@ class ExtractPlan:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.score_rows(self.typed, self.measures)
+        return self._keep(scoring.score_rows(self.typed, self.measures))
 
     @cached_property
     def pooled(self) -> DataFrame:

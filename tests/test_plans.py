@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
+from maillard.operators import scoring
 from maillard.operators import similarity as sim
 from maillard.plans import browse, extracts
 from maillard.sources.tables import Corpus
@@ -18,13 +19,14 @@ def physical(df) -> str:
 
 
 def test_scored_table_never_gathers_rows_in_one_task(spark):
-    plan = physical(extracts.scored_table(spark, scale_dir("sf0.001")))
+    # The uncached plan, so the whole pipeline shows rather than a cached scan.
+    plan = physical(extracts.ExtractPlan(spark, scale_dir("sf0.001"), cache=False).scored)
     assert "SinglePartition" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_pooled_scores_gather_only_bucket_counts(spark):
-    df = extracts.pooled_scored_table(spark, scale_dir("sf0.001"))
+    df = extracts.ExtractPlan(spark, scale_dir("sf0.001"), cache=False).pooled
     plan = df._jdf.queryExecution().executedPlan()
     text = plan.toString()
     # The corpus-wide prefix sums run over per-bucket counts, not over rows.
@@ -49,6 +51,7 @@ def test_anchor_filter_reaches_the_scan(spark):
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):
-    df = extracts.top_foods_by_total(spark, scale_dir("sf0.001"))
-    plan = physical(df.where(F.lit(True)))
+    scored = extracts.ExtractPlan(spark, scale_dir("sf0.001"), cache=False).scored
+    df = scoring.top_by(scored, ["path"], [F.col("Total").desc(), F.col("position")], 10)
+    plan = physical(df)
     assert "WindowGroupLimit" in plan
