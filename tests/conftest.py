@@ -21,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,6 +31,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def release_cached_tables(request):
+    """Jobs persist their shared stages; drop them after each test."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def tables_root():
     return os.environ["TEST_DATA_DIR"]
