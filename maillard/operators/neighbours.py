@@ -111,9 +111,9 @@ def clusters(vecs: DataFrame, k: int, seed: int = 7) -> DataFrame:
     if n == 0:
         return vecs.select("text", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     k_eff = min(k, n)
-    # Spark ML iterates to convergence (tol 0); the loop below then only confirms
-    # the fixed point on the exact means, or finishes the last moves.
-    centres = fit_centres(vecs, k_eff, seed, max_iter=100)
+    # Spark ML gets close; the loop below finishes the last moves and confirms
+    # the fixed point on the exact means.
+    centres = fit_centres(vecs, k_eff, seed, max_iter=20)
     final, _ = lloyd_fixed_point(vecs, centres)
     return final.select(
         "text", "cluster", F.element_at("_d", F.col("cluster") + 1).alias("distance")
