@@ -17,9 +17,6 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-# Leading or trailing white space; works in Java regex and RE2 alike.
-EDGE_SPACE_PATTERN = "^" + WHITE_SPACE_CLASS + "+|" + WHITE_SPACE_CLASS + r"+\z"
-
 # The same white-space set as characters, for trim (no regular expression).
 WHITE_SPACE_CHARS = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
