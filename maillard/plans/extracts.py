@@ -7,7 +7,7 @@ the shared stages once per job so that related outputs share one lineage.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,17 @@ from maillard.sources.catalogue import Measures, published_names, read_methods,
 from maillard.sources.tables import Corpus
 
 
+@lru_cache(maxsize=64)
+def corpus_config(spark: SparkSession, root: str) -> tuple[Measures, tuple[str, ...]]:
+    """The measure catalogue and label vocabulary of a corpus folder, read once per session.
+
+    Both are fixed configuration tables (9 and 12 rows), so every job of the
+    same folder shares one read of each.
+    """
+    corpus = Corpus(spark, root)
+    return Measures.from_table(corpus.measure_catalogue()), tuple(read_methods(corpus.method_vocab()))
+
+
 class ExtractPlan:
     """The stages from raw row extractions to scored tables, built lazily."""
 
@@ -44,11 +55,11 @@ class ExtractPlan:
 
     @cached_property
     def measures(self) -> Measures:
-        return Measures.from_table(self.corpus.measure_catalogue())
+        return corpus_config(self.spark, self.corpus.root)[0]
 
     @cached_property
     def methods(self) -> list[str]:
-        return read_methods(self.corpus.method_vocab())
+        return list(corpus_config(self.spark, self.corpus.root)[1])
 
     @cached_property
     def extracts(self) -> DataFrame:
