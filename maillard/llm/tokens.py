@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Bytes of text whose words are looked up together, and bytes of words in one call of the tokenizer.
 TEXT_BYTES, CALL_BYTES = 2 << 20, 1 << 16
 #: Words that a Python worker remembers; further words are encoded again when they come back.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 _mark = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 _memories: dict[tuple, WordEncoder] = {}
