@@ -24,7 +24,7 @@ VERSIONED = [
     ("lgpl", "lesser|library general|lgpl", r"(gnu )?(lesser|library) general public licen[sc]e|\blgpl", "2.0 2.1 3.0"),
     ("gpl", "general public|gpl", r"(gnu )?general public licen[sc]e|\b(gnu )?gpl", "1.0 2.0 3.0"),
     ("gfdl", "free documentation|gfdl", r"(gnu )?free documentation licen[sc]e|\bgfdl", "1.1 1.2 1.3"),
-    ("apache", "apache", r"apache( software)? licen[sc]e|\bapache", "1.0 1.1 2.0"),
+    ("apache", "apache", r"apache[ -](software )?licen[sc]e|\bapache", "1.0 1.1 2.0"),
     ("mpl", "mozilla|mpl", r"mozilla public licen[sc]e|\bmpl", "1.0 1.1 2.0"),
     ("epl", "eclipse|epl", r"eclipse public licen[sc]e|\bepl", "1.0 2.0"),
     ("eupl", "european union|eupl", r"european union public licen[sc]e|\beupl", "1.0 1.1 1.2"),

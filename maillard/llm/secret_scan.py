@@ -58,8 +58,8 @@ def unpack(part: str) -> str | None:
         reader = zlib.decompressobj(wbits=47)  # either header
         try:
             data = reader.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            return None
+        except zlib.error:  # a text that begins with x
+            pass
         if reader.unconsumed_tail:
             return ""
     try:
