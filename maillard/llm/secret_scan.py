@@ -58,10 +58,11 @@ def unpack(part: str) -> str | None:
         reader = zlib.decompressobj(wbits=47)  # either header
         try:
             data = reader.decompress(data, LARGEST_LAYER)
-        except zlib.error:  # a text that begins with x
-            pass
-        if reader.unconsumed_tail:
-            return ""
+        except zlib.error:
+            pass  # a text that begins like compressed data
+        else:
+            if reader.unconsumed_tail:
+                return ""
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
