@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maillard.llm.graph import connected_components
+from maillard.llm.membership import flag_possible
 from maillard.session import checkpoint_root
 
 #: Hash functions, and how many neighbouring minima make a band. Two sets with similarity s share
@@ -113,7 +114,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     near = (estimate(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - 6 / HASHES**0.5) | (least < 50)
     pairs = pairs.filter((100 * least >= percent * most) & near).select("a", "b").checkpoint()
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "body").join(nodes, "node").select("node", full("body").alias("set")).checkpoint()
+    involved = flag_possible(docs, nodes.withColumnRenamed("node", "doc_id"), "involved").filter("involved")
+    texts = involved.select(F.col("doc_id").alias("node"), "body").join(nodes, "node").select("node", full("body").alias("set")).checkpoint()
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -146,6 +148,8 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id, once."""
     found = link_near_duplicates(docs, n, percent).filter("doc_id IS NOT NULL")
-    ids = found.groupBy("doc_id").agg(F.first("kept").alias("kept"), (F.count("*") > 1).alias("repeated")).filter("repeated OR NOT kept")
-    repeated = docs.join(ids.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").unionByName(repeated)
+    ids = found.groupBy("doc_id").agg(F.first("kept").alias("kept"), (F.count("*") > 1).alias("repeated")).filter("repeated OR NOT kept").checkpoint()
+    rows = flag_possible(docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), ids, "listed")
+    listed = rows.filter("listed").join(ids.select("doc_id", "kept"), "doc_id", "left")
+    once = listed.filter("kept").dropDuplicates(["doc_id"])
+    return rows.filter("NOT listed").select("row.*").union(listed.filter("kept IS NULL").select("row.*")).union(once.select("row.*"))
