@@ -7,7 +7,7 @@ the triangle inequality a member x of cell j is at least
 ``|q - c_j| - radius_j`` from q (unit vectors, Euclidean), so cells whose bound
 exceeds q's current k-th distance are skipped. No job forms all pairs.
 
-Centres are at most a few hundred vectors; they travel inside the plan as a
+There are as many centres as the square root of the number of texts; they travel inside the plan as a
 literal, and the per-cell radii likewise. Distances are computed in blocks of
 at most BLOCK x BLOCK vectors with one numpy matrix product per block, inside
 ``applyInPandas`` groups keyed by (cell, member chunk, query chunk).
@@ -15,6 +15,9 @@ at most BLOCK x BLOCK vectors with one numpy matrix product per block, inside
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -25,9 +28,8 @@ from pyspark.sql import functions as F
 from maillard.functions.vectors import normalized
 from maillard.operators.scoring import top_by
 
-# Cells hold about this many vectors; at most MAX_CELLS cells.
-CELL_SIZE = 64
-MAX_CELLS = 256
+# The approximate search visits as many cells as hold this share of the true neighbours of a sample of texts.
+SAMPLE_RECALL, SAMPLE_TEXTS = 0.95, 256
 # Slack on the pruning bound, far above double rounding of unit-vector distances.
 BOUND_SLACK = 1e-6
 # Rows a side of one distance block (a BLOCK x BLOCK matrix product in one task).
@@ -64,41 +66,51 @@ def fit_centres(vecs: DataFrame, k: int, seed: int = 7, max_iter: int = 20) -> l
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def _mean_centres(assigned: DataFrame, k: int, dim: int) -> dict[int, list[float]]:
-    means = assigned.groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("u")[i]) for i in range(dim)]).alias("centre")
+def _mean_centres(vecs: DataFrame, centres: list[list[float]]) -> dict[int, list[float]]:
+    """Mean of the vectors nearest to each centre; each task sums its own vectors first."""
+    fixed = np.array(centres)
+    k, dim = fixed.shape
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, n = np.zeros((k, dim)), np.zeros(k)
+        for batch in batches:
+            if len(batch):
+                u = np.stack(batch["u"].to_numpy())
+                own = np.square(u[:, None] - fixed).sum(2).argmin(1)
+                np.add.at(total, own, u)
+                n += np.bincount(own, minlength=k)
+        yield pd.DataFrame({"cluster": range(k), "n": n, "total": list(total)})
+
+    parts = vecs.select("u").mapInPandas(sums, "cluster int, n double, total array<double>").where("n > 0")
+    means = parts.groupBy("cluster").agg(
+        F.array(*[F.sum(F.col("total")[i]) / F.sum("n") for i in range(dim)]).alias("centre")
     )
-    return {r["cluster"]: list(r["centre"]) for r in means.limit(k).collect()}
+    return {r["cluster"]: list(r["centre"]) for r in means.collect()}
 
 
-def lloyd_fixed_point(vecs: DataFrame, centres: list[list[float]], max_iter: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def lloyd_fixed_point(vecs: DataFrame, centres: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:
     """Iterate assignment and mean until the centres stop moving.
 
-    An emptied cluster is reseeded with the vector farthest from its centre, so
-    every cluster keeps at least one member when there are enough vectors.
+    No move raises the sum of squared distances, so the loop ends. An emptied
+    cluster is reseeded with the vector farthest from its centre, so every
+    cluster keeps at least one member when there are enough vectors.
     """
-    k, dim = len(centres), len(centres[0])
-    for _ in range(max_iter):
-        assigned = vecs.withColumn("_d", centre_distances(F.col("u"), centres)).withColumn(
-            "cluster", nearest_centre(F.col("_d"))
-        )
-        means = _mean_centres(assigned, k, dim)
+    k, moved = len(centres), 1.0
+    while moved >= 1e-12:
+        means = _mean_centres(vecs, centres)
         if len(means) < k:
             far = (
-                assigned.withColumn("_own", F.element_at("_d", F.col("cluster") + 1))
+                vecs.withColumn("_own", F.array_min(centre_distances(F.col("u"), centres)))
                 .orderBy(F.col("_own").desc(), F.col("text"))
                 .select("u")
                 .limit(k - len(means))
                 .collect()
             )
             empties = [j for j in range(k) if j not in means]
-            for j, row in zip(empties, far):
-                means[j] = list(row["u"])
+            means |= {j: list(row["u"]) for j, row in zip(empties, far)}
         new = [means[j] for j in range(k)]
         moved = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
         centres = new
-        if moved < 1e-12:
-            break
     final = vecs.withColumn("_d", centre_distances(F.col("u"), centres)).withColumn(
         "cluster", nearest_centre(F.col("_d"))
     )
@@ -107,6 +119,7 @@ def lloyd_fixed_point(vecs: DataFrame, centres: list[list[float]], max_iter: int
 
 def clusters(vecs: DataFrame, k: int, seed: int = 7) -> DataFrame:
     """(text, cluster, distance): each text with its nearest centre, at a fixed point."""
+    vecs = vecs.checkpoint()
     n = vecs.count()
     if n == 0:
         return vecs.select("text", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -121,7 +134,7 @@ def clusters(vecs: DataFrame, k: int, seed: int = 7) -> DataFrame:
 
 
 def _cells(vecs: DataFrame, n: int, seed: int) -> tuple[DataFrame, list[list[float]], list[float]]:
-    c = max(1, min(MAX_CELLS, n // CELL_SIZE))
+    c = max(1, math.isqrt(n))
     centres = fit_centres(vecs, c, seed, max_iter=10)
     placed = vecs.withColumn("_d", centre_distances(F.col("u"), centres)).withColumn(
         "cell", nearest_centre(F.col("_d"))
@@ -141,7 +154,7 @@ def _cells(vecs: DataFrame, n: int, seed: int) -> tuple[DataFrame, list[list[flo
 def _chunk_counts(placed: DataFrame, visits: DataFrame, cells: int) -> tuple[list[int], list[int]]:
     """Member and query chunks per cell, so that no block exceeds BLOCK rows a side.
 
-    One small aggregate per cell (at most MAX_CELLS rows) is read on the driver.
+    One small aggregate per cell is read on the driver.
     """
     members = {r["cell"]: r["n"] for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     queries = {r["cell"]: r["n"] for r in visits.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -169,7 +182,8 @@ def _block_nearest(k: int):
             })
         qv = np.stack(q["u"].to_numpy())
         mv = np.stack(m["u"].to_numpy())
-        dist = 1.0 - qv @ mv.T
+        # Products of equal vectors can differ in their last bits with their place in a block.
+        dist = np.round(1.0 - qv @ mv.T, 12)
         names = m["text"].to_numpy()
         qnames = q["text"].to_numpy()
         dist[qnames[:, None] == names[None, :]] = np.inf
@@ -210,11 +224,27 @@ def _pairs_top_k(visits: DataFrame, placed: DataFrame, cells: int, k: int) -> Da
     return blocks.applyInPandas(_block_nearest(k), _block_schema())
 
 
-def nearest(vecs: DataFrame, k: int, exact: bool = True, probes: int = 3, seed: int = 7) -> DataFrame:
+def _probes_for(placed: DataFrame, cells: int, k: int) -> int:
+    """How many of its nearest cells a text must visit to meet most of its true neighbours.
+
+    A sample of texts is compared with all others; the answer is the number of
+    cells that holds SAMPLE_RECALL of their neighbours.
+    """
+    order = F.transform(F.array_sort(F.transform("_d", lambda d, i: F.struct(d, i.alias("i")))), lambda x: x["i"])
+    asked = placed.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).select("text", "u", order.alias("order")).checkpoint()
+    visits = asked.select("text", "u", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"))
+    best = top_by(_pairs_top_k(visits, placed, cells, k), ["text"], [F.col("distance"), F.col("neighbour")], k)
+    found = best.join(placed.select(F.col("text").alias("neighbour"), "cell"), "neighbour").join(asked.select("text", "order"), "text")
+    needed = found.agg(F.percentile(F.array_position("order", F.col("cell")), SAMPLE_RECALL)).first()[0]
+    return math.ceil(needed or 1)
+
+
+def nearest(vecs: DataFrame, k: int, exact: bool = True, seed: int = 7) -> DataFrame:
     """(text, rank, neighbour, distance): the k nearest other texts of every text.
 
-    ``exact=False`` compares each text with its ``probes`` nearest cells, and
-    falls back to the exact search only for texts that found fewer than k.
+    ``exact=False`` compares each text with its nearest cells only, as many as
+    a sample of texts needs, and falls back to the exact search for texts that
+    found fewer than k.
     """
     n = vecs.count()
     if n == 0:
@@ -222,6 +252,7 @@ def nearest(vecs: DataFrame, k: int, exact: bool = True, probes: int = 3, seed:
     placed, centres, radii = _cells(vecs, n, seed)
     placed = placed.checkpoint()
     cells = len(centres)
+    probes = min(3, cells) if exact else _probes_for(placed, cells, k)
     order = F.transform(F.col("_d"), lambda d, i: F.struct(d.alias("d"), i.alias("i")))
     first = placed.select(
         "text", "u", F.explode(F.slice(F.array_sort(order), 1, probes)).alias("p"),

@@ -8,6 +8,7 @@ session, as in tests) is a fresh local folder created and set.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -20,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="maillard-")
     sc.setCheckpointDir(configured)

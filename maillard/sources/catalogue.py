@@ -25,9 +25,6 @@ DEFAULT_MEASURES = (
 CATEGORY_HEADER = "Food"
 NAME_HEADER = "Specification"
 
-# A bounded read: the catalogues are configuration, never data that grows.
-_MAX_CONFIG_ROWS = 1000
-
 
 def column_name(measure: str) -> str:
     """The output column of a measure: '-' and '/' become '_' (MG-H1/3 -> MG_H1_3)."""
@@ -67,7 +64,6 @@ class Measures:
         rows = (
             catalogue.select("measure", "position", "crosslinking")
             .orderBy("position")
-            .limit(_MAX_CONFIG_ROWS)
             .collect()
         )
         return cls(tuple(r["measure"] for r in rows), tuple(bool(r["crosslinking"]) for r in rows))
@@ -96,7 +92,7 @@ def published_names(measures: Measures) -> list[str]:
 
 
 def read_methods(vocab: DataFrame) -> list[str]:
-    rows = vocab.select("label", "position").orderBy("position").limit(_MAX_CONFIG_ROWS).collect()
+    rows = vocab.select("label", "position").orderBy("position").collect()
     return [r["label"] for r in rows]
 
 

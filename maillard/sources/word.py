@@ -36,7 +36,8 @@ class Unreadable(Exception):
 
 def _paragraph_text(p: ElementTree.Element) -> str:
     parts = []
-    for el in p.iter():
+    # The paragraph's properties hold definitions of tab stops, not characters.
+    for el in (x for child in p if child.tag != W + "pPr" for x in child.iter()):
         if el.tag == W + "t":
             parts.append(el.text or "")
         elif el.tag == W + "tab":

@@ -153,3 +153,17 @@ def test_letter_counts_encoder(spark):
 
     r = spark.createDataFrame([("Abc, aé!",)], "t string").select(letter_counts(F.col("t")).alias("v")).first()
     assert r["v"][:3] == [2.0, 1.0, 1.0] and sum(r["v"]) == 4.0
+
+
+def test_approximate_neighbours_recall_with_many_cells(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(2700, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    names = [f"t{k:04d}" for k in range(len(vectors))]
+    vecs = spark.createDataFrame([(n, v.tolist()) for n, v in zip(names, vectors)], "text string, u array<double>")
+    distance = 1 - vectors @ vectors.T
+    np.fill_diagonal(distance, np.inf)
+    best = np.argsort(distance, axis=1)[:, :5]
+    want = {(names[k], names[j]) for k, row in enumerate(best) for j in row}
+    got = {(r["text"], r["neighbour"]) for r in nb.nearest(vecs, 5, exact=False).collect()}
+    assert len(got) == len(want) and len(got & want) / len(want) >= 0.9

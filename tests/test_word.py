@@ -144,3 +144,12 @@ def test_word_file_round_trip_scores(spark):
     plan = ExtractPlan(spark, scale_dir("sf0.001"), current=word.table_scan(scan))
     got = sorted((r["Category"], r["Food"], r["Total"]) for r in plan.scored.collect())
     assert got == [("Meat", "Beef (roasted)", 40.0), ("Meat", "Pork (roasted)", 20.0)]
+
+
+def test_tab_stops_are_not_text():
+    from xml.etree import ElementTree
+
+    w = 'xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"'
+    stops = '<w:pPr><w:tabs><w:tab w:val="left" w:pos="720"/></w:tabs></w:pPr>'
+    p = ElementTree.fromstring(f"<w:p {w}>{stops}<w:r><w:t>Beef</w:t><w:tab/><w:t>raw</w:t></w:r></w:p>")
+    assert word._paragraph_text(p) == "Beef\traw"
