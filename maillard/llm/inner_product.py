@@ -83,8 +83,9 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, scale: in
     rows = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(whole).alias("v"))
     query_blocks = -(-vectors.filter(is_query).count() // QUERIES) or 1
     asked = packed(rows.filter(is_query), query_blocks).select("dims", "block", F.col("ids").alias("query_ids"), F.col("vs").alias("query_vs"))
-    given = packed(rows, -(-vectors.count() // CANDIDATES) or 1)
+    given = packed(rows, -(-vectors.count() // CANDIDATES) or 1).withColumnRenamed("block", "part")
     met = given.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1)))).join(asked, ["dims", "block"])
+    met = met.repartition("dims", "block", "part")  # few query blocks shall still keep many tasks busy
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
