@@ -82,10 +82,11 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, shrinkage: float = 0.1) -> QualityModel | None:
     """Fit the two densities on about ``per_class`` labelled documents of each class (labels:
-    doc_id and quality, 0 or 1). None if a class has fewer than two."""
+    doc_id and quality, 0 or 1). None if a class has fewer than two. ``per_class`` also bounds the
+    ids that are sent to all tasks, so that no text moves."""
     chosen = labelled_sample(labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1)).distinct(), "quality", per_class)
     body = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", body.alias("body")).join(chosen, "doc_id").select("quality", F.pandas_udf(statistics, "array<double>")("body").alias("x")).toPandas()
+    rows = docs.select("doc_id", body.alias("body")).join(F.broadcast(chosen), "doc_id").select("quality", F.pandas_udf(statistics, "array<double>")("body").alias("x")).toPandas()
     classes = [np.array(rows["x"][rows["quality"] == q].tolist()) for q in (0, 1)]
     if min(map(len, classes)) < 2:
         return None
