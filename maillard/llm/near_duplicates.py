@@ -17,8 +17,7 @@ from maillard.session import checkpoint_root
 #: Hash functions, and how many neighbouring minima make a band. Two sets with similarity s share
 #: a band with the chance 1 - (1 - s**8)**32: 99.99% at 0.85, 99.7% at 0.8.
 HASHES, ROWS = 256, 8
-#: Buckets of at most so many sets have all their pairs compared; in larger ones, all sets are compared with the
-#: most central one.
+#: Buckets of at most so many sets have all their pairs compared at once; larger ones take two steps.
 SMALL_BUCKET = 16
 
 _random = np.random.RandomState(20)
@@ -75,29 +74,61 @@ def sketches(n: int):
     return sketch
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Similarity from equal bits: unequal minima agree in their lowest bit half of the time."""
-    unequal = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    return 1 - 2 * unequal / HASHES
+def likely(percent: int) -> Column:
+    """Whether sets a and b, by their sizes and packed bits, may have ``percent``% in common.
 
+    Unequal minima agree in their lowest bit half of the time, so twice the share of unequal bits
+    estimates how much the sets differ. Its standard deviation is at most 1 / sqrt(HASHES); few
+    shingles make it less sure.
+    """
+    unequal = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(HASHES // 64)), F.lit(0))
+    least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    near = (1 - 2 * unequal / HASHES >= percent / 100 - 6 / HASHES**0.5) | (least < 50)
+    return (100 * least >= percent * most) & near
+
+
+def side(sets: DataFrame, name: str, *more: str) -> DataFrame:
+    """The columns of a set that ``likely`` reads, named for one side of a pair."""
+    return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"), *more)
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a band: all pairs of a small bucket, and each set of a
-    large one with the set that shares most buckets with others."""
+
+def buckets(sets: DataFrame) -> DataFrame:
+    """The sets of each band of minima that more than one set has: key, size and node."""
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     # A key made anew is dealt anew, so that Spark can split the most common bands.
     key = F.struct("band").alias("key")
-    members = members.select(key, "node").join(shared.select(key, "size"), "key").checkpoint()
+    return members.select(key, "node").join(shared.select(key, "size"), "key").checkpoint()
+
+
+def first_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs (a, b): all of a small bucket, and each set of a large one with the set that
+    shares most buckets with others."""
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", -F.col("node"))).alias("hub"))
     large = members.filter(F.col("size") > SMALL_BUCKET).join(hubs.select(F.struct("key").alias("of"), (-F.col("hub.col2")).alias("b")), F.struct("key") == F.col("of"))
     small = members.filter(F.col("size") <= SMALL_BUCKET)
     pairs = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").filter("a < b")
-    return pairs.select("a", "b").union(large.select(F.least("node", "b"), F.greatest("node", "b"))).filter("a < b").distinct()
+    pairs = pairs.select("a", "b").union(large.select(F.least("node", "b"), F.greatest("node", "b"))).filter("a < b").distinct()
+    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").filter(likely(percent)).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def other_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs of large buckets whose sets are in different components so far.
+
+    One of the two is always outside the bucket's most common component, so only those sets meet
+    the others of their bucket. Links inside a component would not change it.
+    """
+    large = members.filter(F.col("size") > SMALL_BUCKET).join(sets, "node")
+    sizes = large.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+    mixed = large.join(sizes.filter("components > 1").select(F.struct("key").alias("of"), "main.component").withColumnRenamed("component", "main"), F.struct("key") == F.col("of"))
+    mixed = mixed.select("key", "node", "n_shingles", "bits", "component", "main").checkpoint()
+    outside = side(mixed.filter("component != main"), "a", "key", F.col("component").alias("of_a"))
+    pairs = outside.join(side(mixed, "b", "key", F.col("component").alias("of_b")), "key").filter((F.col("of_a") != F.col("of_b")) & likely(percent))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
     @F.pandas_udf("array<long>")
@@ -105,28 +136,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
         for batch in batches:
             yield pd.Series([shingles(t, n).view("int64") for t in batch], dtype=object)
 
-    known = sets.select("node", "n_shingles", "bits")
-    for side in "ab":
-        own = known.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
-        pairs = pairs.join(own, side)
-    least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    # The estimate's standard deviation is at most 1 / sqrt(HASHES); few shingles make it less sure.
-    near = (estimate(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - 6 / HASHES**0.5) | (least < 50)
-    pairs = pairs.filter((100 * least >= percent * most) & near).select("a", "b").checkpoint()
+    pairs = pairs.checkpoint()
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     involved = flag_possible(docs, nodes.withColumnRenamed("node", "doc_id"), "involved").filter("involved")
     texts = involved.select(F.col("doc_id").alias("node"), "body").join(nodes, "node").select("node", full("body").alias("set")).checkpoint()
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
+    for name in "ab":
+        pairs = pairs.join(texts.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}")), name)
     both = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.filter(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Move each set's component to the least one that links between components reach."""
+    moved = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    return sets.join(moved, "component", "left").withColumn("component", F.coalesce("least", "component")).drop("least")
+
+
 def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of n-word shingles have at least ``percent``% in common.
 
     Documents with equal sets are one class and are compared once. Classes that share a band of
-    minima are candidates; the packed low bits sort out most of them and full sets decide.
+    minima are candidates; the packed low bits sort out most of them and full sets decide. In
+    large buckets the most central class is compared with all first; then classes that are still
+    apart are compared with each other, so that no link between components is missed.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and kept
     (whether that is the document itself) for every row. A null or empty text is linked with
@@ -137,9 +169,14 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     rows = docs.select("doc_id", sketches(n)("body").alias("s")).select("doc_id", "s.*").checkpoint()
     classes = rows.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), *[F.min(c).alias(c) for c in ("n_shingles", "bands", "bits")])
-    sets = classes.filter("node IS NOT NULL").checkpoint()
-    components = connected_components(confirmed(candidates(sets), sets, docs, n, percent))
-    found = sets.join(components, "node", "left").select(F.struct("set_a", "set_b").alias("key"), F.coalesce("component", "node").alias("component_id"))
+    sets = classes.filter("node IS NOT NULL").withColumn("component", F.col("node")).checkpoint()
+    members = buckets(sets)
+    sets = with_components(sets.drop("bands"), confirmed(first_candidates(members, sets, percent), docs, n, percent)).checkpoint()
+    links = confirmed(other_candidates(members, sets, percent), docs, n, percent)
+    for name in "ab":
+        links = links.join(sets.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")), name)
+    sets = with_components(sets, links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    found = sets.select(F.struct("set_a", "set_b").alias("key"), F.col("component").alias("component_id"))
     ids = rows.withColumn("key", F.struct("set_a", "set_b")).join(found, "key", "left")
     ids = ids.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
     return ids.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))

@@ -19,10 +19,11 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: Encoded passages, each with a string that a text must hold for the pattern to be tried.
+#: Encoded passages, each with a string that a text must hold for the pattern to be tried. They start where a
+#: word does or after a stray mark, so that a long word without escapes is read once.
 ESCAPES = {
-    "%": re.compile(r"[^\s\"'<>%]*(?:%[0-9A-Fa-f]{2}[^\s\"'<>%]*)+"),
-    "\\": re.compile(r"[^\s\"'<>\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\"'<>\\]*)+"),
+    "%": re.compile(r"(?<![^\s\"'<>%])[^\s\"'<>%]*(?:%[0-9A-Fa-f]{2}[^\s\"'<>%]*)+"),
+    "\\": re.compile(r"(?<![^\s\"'<>\\])[^\s\"'<>\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\"'<>\\]*)+"),
 }
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Characters of one decoded layer that are searched at most; a larger one is itself reported, as "packed".

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from maillard.llm import near_duplicates
 from maillard.llm.inner_product import top_inner_products
 from maillard.llm.language import fit_languages, identify_languages
 from maillard.llm.licenses import rules, scan_licenses
@@ -108,6 +109,20 @@ def test_a_large_group_of_copies_becomes_one_component(spark):
     assert [r["doc_id"] for r in drop_near_duplicates(docs.union(docs)).collect()] == [0]
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    """Each text is similar to a few before and after it only, so one central text can't link them all."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
+    texts = [" ".join([*(f"new{j}" for j in range(4 * k)), *(f"w{j}" for j in range(4 * k, 200))]) for k in range(45)]
+    apart = [" ".join([*(f"w{j}" for j in range(100, 200)), *(f"own{k}x{j}" for j in range(40))]) for k in range(20)]
+    found = {r["doc_id"]: r["component_id"] for r in link_near_duplicates(spark.createDataFrame(rows_of(texts + apart), SCHEMA)).collect()}
+    assert found == {k: 0 if k < 45 else k for k in range(65)}
+
+
+def test_a_long_word_is_searched_for_escapes_once():
+    secret = quote("password=abcdef123456ghi", safe="")  # made up for the test
+    assert find_spans("% \\ " + "g" * 300_000 + f" {secret}")[0][:2] == ("assign", 300_005)
+
+
 def test_tokens_and_packing_keep_every_id(docs, texts):
     from tokenizers import Tokenizer
 
