@@ -19,6 +19,8 @@ from maillard.session import checkpoint_root
 HASHES, ROWS = 256, 8
 #: Buckets of at most so many sets have all their pairs compared at once; larger ones take two steps.
 SMALL_BUCKET = 16
+#: Sizes of sets within this factor are one class, and cells in which hashed shingles are counted.
+SIZE_STEP, CELLS = 1.03, 1 << 18
 
 _random = np.random.RandomState(20)
 _times = _random.randint(0, 1 << 32, HASHES, dtype="uint64").astype("uint32") | np.uint32(1)
@@ -87,9 +89,10 @@ def likely(percent: int) -> Column:
     return (100 * least >= percent * most) & near
 
 
-def side(sets: DataFrame, name: str, *more: str) -> DataFrame:
-    """The columns of a set that ``likely`` reads, named for one side of a pair."""
-    return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"), *more)
+def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    for name in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}")), name)
+    return pairs.filter(likely(percent)).select("a", "b")
 
 
 def buckets(sets: DataFrame) -> DataFrame:
@@ -110,36 +113,77 @@ def first_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     small = members.filter(F.col("size") <= SMALL_BUCKET)
     pairs = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").filter("a < b")
     pairs = pairs.select("a", "b").union(large.select(F.least("node", "b"), F.greatest("node", "b"))).filter("a < b").distinct()
-    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").filter(likely(percent)).select("a", "b")
+    return likely_pairs(pairs, sets, percent)
+
+
+def full_sets(nodes: DataFrame, docs: DataFrame, n: int) -> DataFrame:
+    """The shingle sets of the given documents, as node and set."""
+
+    @F.pandas_udf("array<long>")
+    def full(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([shingles(t, n).view("int64") for t in batch], dtype=object)
+
+    involved = flag_possible(docs, nodes.withColumnRenamed("node", "doc_id"), "involved").filter("involved")
+    return involved.select(F.col("doc_id").alias("node"), "body").join(nodes, "node").select("node", full("body").alias("set")).checkpoint()
 
 
-def other_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of large buckets whose sets are in different components so far.
+def prefix_keys(rare_first: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set as the smaller and as the larger one of a pair.
 
-    One of the two is always outside the bucket's most common component, so only those sets meet
-    the others of their bucket. Links inside a component would not change it.
+    If two sets have k shingles in common, the first ``size - k + 1`` of each hold a common one,
+    in any order that both follow. How many a similarity of ``share`` needs depends on both sizes,
+    so a key is a shingle with the size class of the smaller set, and the larger set has keys for
+    each class that its partner may have.
     """
-    large = members.filter(F.col("size") > SMALL_BUCKET).join(sets, "node")
+    size, tokens = len(rare_first), rare_first.view("uint64")
+    size_class = lambda n: int(np.log(n) / np.log(SIZE_STEP))
+    first = lambda other, c: (tokens[: size - int(np.ceil(share / (1 + share) * (size + other) - 1e-6)) + 1] ^ np.uint64(c)) * _mix[0]
+    least = max(1, int(share * size))
+    larger = [first(max(least, int(SIZE_STEP**c)), c) for c in range(size_class(least), size_class(size) + 1)]
+    return first(size, size_class(size)).view("int64"), np.concatenate(larger).view("int64")
+
+
+def divided(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of large buckets that hold several components, and whether they are ever outside
+    the most common one of a bucket."""
+    large = members.filter(F.col("size") > SMALL_BUCKET).join(sets.select("node", "component"), "node")
     sizes = large.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-    mixed = large.join(sizes.filter("components > 1").select(F.struct("key").alias("of"), "main.component").withColumnRenamed("component", "main"), F.struct("key") == F.col("of"))
-    mixed = mixed.select("key", "node", "n_shingles", "bits", "component", "main").checkpoint()
-    outside = side(mixed.filter("component != main"), "a", "key", F.col("component").alias("of_a"))
-    pairs = outside.join(side(mixed, "b", "key", F.col("component").alias("of_b")), "key").filter((F.col("of_a") != F.col("of_b")) & likely(percent))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    mixed = large.join(sizes.filter("components > 1").select(F.struct("key").alias("of"), F.col("main.component").alias("main")), F.struct("key") == F.col("of"))
+    return mixed.groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside")).checkpoint()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def other_candidates(mixed: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Likely pairs of sets of divided buckets that are in different components so far.
 
-    @F.pandas_udf("array<long>")
-    def full(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    One of the two is always outside its bucket's most common component, so only those sets are
+    compared with others, and only with sets that share one of their rarest shingles. Rarity is
+    estimated by counts of hashed shingles; it decides how many pairs are compared, not which are found.
+    """
+    texts = full_sets(mixed.select("node"), docs, n)
+    counted = texts.select(F.explode("set").alias("x")).groupBy(F.col("x").bitwiseAND(CELLS - 1).alias("cell")).count().toPandas()
+    counts = np.zeros(CELLS, "int64")
+    counts[counted["cell"]] = counted["count"]
+
+    @F.pandas_udf("smaller array<long>, larger array<long>")
+    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([shingles(t, n).view("int64") for t in batch], dtype=object)
+            rows = [prefix_keys(x[np.lexsort((x, counts[x & (CELLS - 1)]))], percent / 100) for x in batch]
+            yield pd.DataFrame(rows, columns=["smaller", "larger"])
+
+    found = texts.select("node", keys("set").alias("keys")).join(mixed, "node").checkpoint()
+    exploded = lambda rows, name, kind: rows.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"), F.explode(f"keys.{kind}").alias("key"))
+    pairs = [
+        exploded(found.filter("outside"), "a", one).join(exploded(found, "b", other), "key").filter("of_a != of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        for one, other in (("smaller", "larger"), ("larger", "smaller"))
+    ]
+    return likely_pairs(pairs[0].union(pairs[1]).distinct(), sets, percent)
 
+
+def confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     pairs = pairs.checkpoint()
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    involved = flag_possible(docs, nodes.withColumnRenamed("node", "doc_id"), "involved").filter("involved")
-    texts = involved.select(F.col("doc_id").alias("node"), "body").join(nodes, "node").select("node", full("body").alias("set")).checkpoint()
+    texts = full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), docs, n)
     for name in "ab":
         pairs = pairs.join(texts.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}")), name)
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -172,10 +216,12 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     sets = classes.filter("node IS NOT NULL").withColumn("component", F.col("node")).checkpoint()
     members = buckets(sets)
     sets = with_components(sets.drop("bands"), confirmed(first_candidates(members, sets, percent), docs, n, percent)).checkpoint()
-    links = confirmed(other_candidates(members, sets, percent), docs, n, percent)
-    for name in "ab":
-        links = links.join(sets.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")), name)
-    sets = with_components(sets, links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    mixed = divided(members, sets)
+    if not mixed.isEmpty():
+        links = confirmed(other_candidates(mixed, sets, docs, n, percent), docs, n, percent)
+        for name in "ab":
+            links = links.join(sets.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")), name)
+        sets = with_components(sets, links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
     found = sets.select(F.struct("set_a", "set_b").alias("key"), F.col("component").alias("component_id"))
     ids = rows.withColumn("key", F.struct("set_a", "set_b")).join(found, "key", "left")
     ids = ids.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

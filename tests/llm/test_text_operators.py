@@ -118,6 +118,16 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert found == {k: 0 if k < 45 else k for k in range(65)}
 
 
+def test_similar_sets_share_a_key():
+    random = np.random.RandomState(6)
+    for _ in range(3000):
+        pool = np.unique(random.randint(0, 1 << 40, random.randint(1, 80)))
+        a, b = (pool[random.rand(len(pool)) < random.choice([0.9, 0.95, 1])] for _ in range(2))
+        both = len(np.intersect1d(a, b))
+        if len(a) <= len(b) and both and 100 * both >= 80 * (len(a) + len(b) - both):
+            assert np.intersect1d(near_duplicates.prefix_keys(a, 0.8)[0], near_duplicates.prefix_keys(b, 0.8)[1]).size
+
+
 def test_a_long_word_is_searched_for_escapes_once():
     secret = quote("password=abcdef123456ghi", safe="")  # made up for the test
     assert find_spans("% \\ " + "g" * 300_000 + f" {secret}")[0][:2] == ("assign", 300_005)
