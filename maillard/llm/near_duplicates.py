@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maillard.llm.batches import use_small_batches
 from maillard.llm.graph import connected_components
 from maillard.llm.membership import flag_possible
 from maillard.session import checkpoint_root
@@ -210,6 +211,7 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     is kept in the latter case. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     rows = docs.select("doc_id", sketches(n)("body").alias("s")).select("doc_id", "s.*").checkpoint()
     classes = rows.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), *[F.min(c).alias(c) for c in ("n_shingles", "bands", "bits")])

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maillard.llm.batches import use_small_batches
 from maillard.llm.tokens import ids_as_bytes, load_model, shared_encoder
 
 PIECE_COLUMNS = "start long, length long, ids_crc32 long, doc_tokens long"
@@ -61,6 +62,7 @@ def pack_documents(
     of one id, the closing one. Repeated rows are packed as often as they occur; an empty table gives no
     rows. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     model = load_model(docs.sparkSession, path)
     groups = max(1, -(-docs.count() // group_size))
     id_type = docs.schema["doc_id"].dataType.simpleString()

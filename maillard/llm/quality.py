@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maillard.llm.batches import use_small_batches
 from maillard.llm.samples import labelled_sample
 
 _class = np.zeros((256, 4))
@@ -84,6 +85,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, shr
     """Fit the two densities on about ``per_class`` labelled documents of each class (labels:
     doc_id and quality, 0 or 1). None if a class has fewer than two. ``per_class`` also bounds the
     ids that are sent to all tasks, so that no text moves."""
+    use_small_batches(docs.sparkSession)
     chosen = labelled_sample(labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1)).distinct(), "quality", per_class)
     body = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", body.alias("body")).join(F.broadcast(chosen), "doc_id").select("quality", F.pandas_udf(statistics, "array<double>")("body").alias("x")).toPandas()
@@ -99,6 +101,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
     Only the text is read; null and empty texts get the score of an empty text. Without a model
     every score is 0.5. Rows are neither merged nor dropped; existing columns of these names are replaced.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

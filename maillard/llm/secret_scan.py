@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maillard.llm.batches import use_small_batches
+
 #: What counts as a secret: the pattern, the group that must be long enough, and its least length.
 KINDS = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 12),
@@ -114,6 +116,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     access (cloud access keys), hex (long hexadecimal strings) and packed (an encoded passage
     too large to search). Null and empty texts have none. Rows are neither merged nor dropped; an existing
     column secrets is replaced."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("secrets", F.pandas_udf(secret_spans, SPANS)(F.coalesce("text", F.lit(""))))
 
 
@@ -137,4 +140,5 @@ def redacted(texts: pd.Series) -> pd.Series:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """The same rows and columns with every secret in the text replaced by [REDACTED]; null texts stay null."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("text", F.pandas_udf(redacted, "string")("text"))

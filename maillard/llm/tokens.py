@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maillard.llm.batches import use_small_batches
+
 #: Bytes of text whose words are looked up together, and bytes of words in one call of the tokenizer.
 TEXT_BYTES, CALL_BYTES = 2 << 20, 1 << 16
 #: Words that a Python worker remembers; further words are encoded again when they come back.
@@ -114,6 +116,7 @@ def count_tokens(docs: DataFrame, path: str, text: str = "text", limit: int = 20
     empty text has 0 bytes and 0 tokens. Rows are neither merged nor dropped, so repeated rows
     stay; columns that already have one of the three names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     model = load_model(docs.sparkSession, path)
 
     @F.pandas_udf("long")
