@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maillard.llm.batches import use_small_batches
-from maillard.llm.samples import labelled_sample
+from maillard.llm.samples import label_counts, labelled_sample
 
 _class = np.zeros((256, 4))
 _class[[*range(65, 91)], 0] = 1  # upper case
@@ -84,15 +84,18 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 10_000, shrinkage: float = 0.1) -> QualityModel | None:
     """Fit the two densities on about ``per_class`` labelled documents of each class (labels:
     doc_id and quality, 0 or 1). None if a class has fewer than two. ``per_class`` also bounds the
-    ids that are sent to all tasks, so that no text moves."""
+    ids that are sent to all tasks, so that no text moves. How common each class is comes from all
+    labels, as the sample holds equally many of both once they are large."""
     use_small_batches(docs.sparkSession)
-    chosen = labelled_sample(labels.select("doc_id", "quality").filter(F.col("quality").isin(0, 1)).distinct(), "quality", per_class)
+    labels = labels.select("doc_id", "quality").filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).distinct()
+    counts = label_counts(labels, "quality")
+    chosen = labelled_sample(labels, "quality", per_class, counts=counts)
     body = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", body.alias("body")).join(F.broadcast(chosen), "doc_id").select("quality", F.pandas_udf(statistics, "array<double>")("body").alias("x")).toPandas()
     classes = [np.array(rows["x"][rows["quality"] == q].tolist()) for q in (0, 1)]
     if min(map(len, classes)) < 2:
         return None
-    return QualityModel(*[Gaussian.fit(x, len(x) / len(rows), shrinkage) for x in classes])
+    return QualityModel(*[Gaussian.fit(x, counts[q] / sum(counts.values()), shrinkage) for q, x in enumerate(classes)])
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.3) -> DataFrame:

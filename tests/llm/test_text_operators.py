@@ -231,6 +231,12 @@ def test_classifiers_take_odd_texts(docs, spark):
     assert score_quality(docs, fit_quality(docs, labels.limit(0))).filter("score = 0.5").count() == docs.count()
 
 
+def test_class_shares_come_from_all_labels(spark):
+    docs = spark.createDataFrame(rows_of(["same words in every text"] * 1000), SCHEMA)
+    model = fit_quality(docs, docs.select("doc_id", (F.col("doc_id") >= 100).cast("int").alias("quality")), per_class=50)
+    assert model.good.log_scale - model.poor.log_scale == pytest.approx(np.log(9))  # equal texts, so only the shares differ
+
+
 def test_empty_tables_give_empty_results(no_docs, spark):
     path = tokenizer_file(TOKENIZER)
     results = [
