@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache, reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,18 +16,16 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Word phrases and the labels that they always give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: A text without any of these gets no rule applied.
-KEYWORDS = "licen[sc]|copyleft|public domain|creativecommons|spdx|copyright|all rights reserved"
 
-#: Licences with versions: label, keyword that the text must hold, name, and versions.
+#: Licences with versions: label, keyword that the text must hold (a pattern), name, and versions.
 VERSIONED = [
     ("agpl", "affero", r"(gnu )?affero general public licen[sc]e|\bagpl", "1.0 3.0"),
     ("lgpl", "lesser|library general|lgpl", r"(gnu )?(lesser|library) general public licen[sc]e|\blgpl", "2.0 2.1 3.0"),
     ("gpl", "general public|gpl", r"(gnu )?general public licen[sc]e|\b(gnu )?gpl", "1.0 2.0 3.0"),
     ("gfdl", "free documentation|gfdl", r"(gnu )?free documentation licen[sc]e|\bgfdl", "1.1 1.2 1.3"),
     ("apache", "apache", r"apache[ -](software )?licen[sc]e|\bapache", "1.0 1.1 2.0"),
-    ("mpl", "mozilla|mpl", r"mozilla public licen[sc]e|\bmpl", "1.0 1.1 2.0"),
-    ("epl", "eclipse|epl", r"eclipse public licen[sc]e|\bepl", "1.0 2.0"),
+    ("mpl", r"mozilla|\bmpl", r"mozilla public licen[sc]e|\bmpl", "1.0 1.1 2.0"),
+    ("epl", r"eclipse|\bepl", r"eclipse public licen[sc]e|\bepl", "1.0 2.0"),
     ("eupl", "european union|eupl", r"european union public licen[sc]e|\beupl", "1.0 1.1 1.2"),
     ("cddl", "common development|cddl", r"common development and distribution licen[sc]e|\bcddl", "1.0 1.1"),
     ("cpl", "common public", r"common public licen[sc]e", "1.0"),
@@ -47,7 +46,7 @@ COMMONS_WORDS = {"by": "attribution", "nc": "non-?commercial", "nd": "no-?deriv(
 COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 #: Licences without versions: label, keyword and pattern.
 PLAIN = [
-    ("mit", "mit", r"\bmit(/x11)? licen[sc]e|licen[sc]ed? under (the )?mit\b"),
+    ("mit", r"\bmit\b", r"\bmit(/x11)? licen[sc]e|licen[sc]ed? under (the )?mit\b"),
     ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("isc", "isc", r"\bisc licen[sc]e|permission to use, copy, modify, and(/or)? distribute this software"),
     ("bsd-2-clause", "bsd", r"\b(2-clause|simplified|freebsd) bsd( licen[sc]e)?|\bbsd[- ]2-clause( licen[sc]e)?"),
@@ -87,7 +86,7 @@ def rules() -> list[tuple[str, str, str]]:
     for terms in COMMONS:
         spelt = "[ -]?".join(COMMONS_WORDS[t] for t in terms.split("-"))
         for number in COMMONS_VERSIONS.split():
-            add(f"cc-{terms}", "cc|creative", rf"\bcc[ -]{terms.replace('-', '[ -]')}|creative commons {spelt}", number, True)
+            add(f"cc-{terms}", r"\bcc[ -]by|creative commons", rf"\bcc[ -]{terms.replace('-', '[ -]')}|creative commons {spelt}", number, True)
             cited.append((f"cc-{terms}-{number}", "creativecommons", rf"creativecommons\.org/licenses/{terms}/{number}".replace(".0", r"\.0")))
     for label, keyword, name, numbers in VERSIONED:
         for number in numbers.split():
@@ -97,6 +96,26 @@ def rules() -> list[tuple[str, str, str]]:
     return named + cited + loose + plain
 
 
+@cache
+def keywords() -> dict[str, list[str]]:
+    """The keywords of all rules, each with the longest word of every alternative; a text without
+    these words can't hold the keyword, and they are found much faster than a pattern."""
+    longest = lambda x: max(re.findall("[a-z0-9]+", x.replace(r"\b", " ")), key=len)
+    return {k: sorted({longest(x) for x in k.split("|")}) for _, k, _ in rules()}
+
+
+def keywords_in(text: Column) -> Column:
+    """The keywords that a lower-case text holds; only rules with one of them can match."""
+    words = F.array(*[F.lit(w) for w in sorted({w for words in keywords().values() for w in words})])
+    listed = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*map(F.lit, words)).alias("words")) for k, words in keywords().items()])
+
+    def held(present: Column) -> Column:
+        likely = F.filter(listed, lambda k: F.arrays_overlap(k["words"], present) & F.rlike(text, k["keyword"]))
+        return F.when(F.size(present) > 0, F.transform(likely, lambda k: k["keyword"])).otherwise(F.array().cast("array<string>"))
+
+    return let(F.filter(words, lambda w: F.contains(text, w)), held)
+
+
 def places(text: Column, pattern: Column) -> Column:
     """Start and end of every match of a pattern, as an array of structs."""
 
@@ -115,13 +134,13 @@ def places(text: Column, pattern: Column) -> Column:
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), spans)
 
 
-def detections(text: Column) -> Column:
-    """What is left of all rules' matches in a lower-case text, by start.
+def detections(text: Column, held: Column) -> Column:
+    """What is left of all rules' matches in a lower-case text that holds the given keywords, by start.
 
     A match that lies within another one goes; of equal ones the earlier rule's stays.
     """
     listed = F.array(*[F.struct(F.lit(k).alias("priority"), *[F.lit(v).alias(n) for v, n in zip(r, ("label", "keyword", "pattern"), strict=True)]) for k, r in enumerate(rules())])
-    tried = F.filter(listed, lambda r: F.rlike(text, r["keyword"]))
+    tried = F.filter(listed, lambda r: F.array_contains(held, r["keyword"]))
     found = F.flatten(F.transform(tried, lambda r: F.transform(places(text, r["pattern"]), lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), r["priority"].alias("priority"), r["label"].alias("label")))))
 
     def outer(a: Column, x: Column) -> Column:
@@ -163,11 +182,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     are replaced.
     """
     text = text_or_empty()
-    hinted, lower = text.rlike(f"(?i){KEYWORDS}"), F.translate(text, ascii_uppercase, ascii_lowercase)
+    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
+    none = F.array().cast(DETECTIONS)
+    notices = lambda held: F.when(F.size(held) > 0, let(lower, lambda x: detections(x, held))).otherwise(none)
     found = docs.withColumns({
         "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
-        "phrases": F.when(hinted, phrase_places(lower)),
-        "notices": F.when(hinted, let(lower, detections)).otherwise(F.array().cast(DETECTIONS)),
+        "phrases": F.when(F.contains(F.lower(text), F.lit("license")), phrase_places(lower)),
+        "notices": let(let(F.lower(text), keywords_in), notices),
     })
     best = F.array_min(F.transform("notices", lambda x: x["priority"]))
     both = F.concat(F.coalesce("phrases.labels", F.array().cast("array<string>")), F.transform("notices", lambda x: x["label"]))

@@ -185,6 +185,13 @@ def test_licences(spark):
     assert found[5]["n_words"] == 0 and found[3]["phrases"] is None and len(rules()) > 200
 
 
+def test_licences_without_the_word_licence(spark):
+    texts = {"Released under GPL v3": ["gpl-3.0"], "Available under CC BY-SA 4.0": ["cc-by-sa-4.0"], "BSD-3-Clause": ["bsd-3-clause"],
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"], "An example of a simple commit, according to Mitch": []}
+    found = {r["text"]: r["labels"] for r in scan_licenses(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert found == texts
+
+
 def test_secrets_below_layers_of_encoding(spark):
     secret = "password=abcdef123456ghi"  # made up for the test
     inner = base64.b64encode(gzip.compress(secret.encode())).decode()
