@@ -19,7 +19,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 #: Licences with versions: label, keyword that the text must hold (a pattern), name, and versions.
 VERSIONED = [
-    ("agpl", "affero", r"(gnu )?affero general public licen[sc]e|\bagpl", "1.0 3.0"),
+    ("agpl", "affero|agpl", r"(gnu )?affero general public licen[sc]e|\bagpl", "1.0 3.0"),
     ("lgpl", "lesser|library general|lgpl", r"(gnu )?(lesser|library) general public licen[sc]e|\blgpl", "2.0 2.1 3.0"),
     ("gpl", "general public|gpl", r"(gnu )?general public licen[sc]e|\b(gnu )?gpl", "1.0 2.0 3.0"),
     ("gfdl", "free documentation|gfdl", r"(gnu )?free documentation licen[sc]e|\bgfdl", "1.1 1.2 1.3"),
@@ -48,7 +48,7 @@ COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 PLAIN = [
     ("mit", r"\bmit\b", r"\bmit(/x11)? licen[sc]e|licen[sc]ed? under (the )?mit\b"),
     ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("isc", "isc", r"\bisc licen[sc]e|permission to use, copy, modify, and(/or)? distribute this software"),
+    ("isc", r"\bisc|permission to use", r"\bisc licen[sc]e|permission to use, copy, modify, and(/or)? distribute this software"),
     ("bsd-2-clause", "bsd", r"\b(2-clause|simplified|freebsd) bsd( licen[sc]e)?|\bbsd[- ]2-clause( licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"\b(3-clause|new|revised|modified) bsd( licen[sc]e)?|\bbsd[- ]3-clause( licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"\b(4-clause|original) bsd( licen[sc]e)?|\bbsd[- ]4-clause( licen[sc]e)?"),
@@ -57,7 +57,7 @@ PLAIN = [
     ("zlib", "zlib", r"\bzlib(/libpng)? licen[sc]e"),
     ("unlicense", "unlicen", r"\bthe unlicen[sc]e|unlicen[sc]e\.org"),
     ("wtfpl", "want to public", r"do what the \w+ you want to public licen[sc]e"),
-    ("cc0-1.0", "cc0", r"\bcc0( 1\.0)?( universal)?|publicdomain/zero/1\.0"),
+    ("cc0-1.0", "cc0|publicdomain/zero", r"\bcc0( 1\.0)?( universal)?|publicdomain/zero/1\.0"),
     ("public-domain", "public domain", r"(released|placed|dedicated|is) (in|into|to) the public domain"),
     ("proprietary", "all rights reserved", r"all rights reserved"),
     ("proprietary", "copyright", r"copyright (\(c\)|©)? ?[12]\d{3}"),

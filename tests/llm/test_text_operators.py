@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import combinations
+from random import Random
 from urllib.parse import quote
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from maillard.llm import near_duplicates
 from maillard.llm.inner_product import top_inner_products
 from maillard.llm.language import fit_languages, identify_languages
-from maillard.llm.licenses import rules, scan_licenses
+from maillard.llm.licenses import keywords, rules, scan_licenses
 from maillard.llm.line_quality import apply_line_rules
 from maillard.llm.mixing import mix_sources, mixed_documents
 from maillard.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
@@ -192,6 +193,44 @@ def test_licences_without_the_word_licence(spark):
     assert found == texts
 
 
+def example(parsed, draw):
+    """A string made from a parsed pattern, with random choices."""
+    out = ""
+    for op, x in parsed:
+        match str(op):
+            case "LITERAL":
+                out += chr(x)
+            case "ANY":
+                out += "."
+            case "IN":
+                kind, value = draw.choice(x)
+                out += {"LITERAL": lambda: chr(value), "RANGE": lambda: chr(value[0]), "CATEGORY": lambda: "1"}.get(str(kind), lambda: "x")()
+            case "BRANCH":
+                out += example(draw.choice(x[1]), draw)
+            case "SUBPATTERN":
+                out += example(x[3], draw)
+            case "MAX_REPEAT" | "MIN_REPEAT" | "POSSESSIVE_REPEAT":
+                out += "".join(example(x[2], draw) for _ in range(draw.randint(x[0], min(x[1], x[0] + 1))))
+    return out
+
+
+def test_keywords_pass_all_that_their_rules_match():
+    draw = Random(1)
+    for label, keyword, pattern in rules():
+        parsed = re._parser.parse(pattern)
+        texts = [t for t in (example(parsed, draw) for _ in range(60)) if re.search(pattern, t)]
+        assert texts, pattern
+        for text in texts:
+            assert re.search(keyword, text) and any(w in text for w in keywords()[keyword]), (label, text)
+
+
+def test_short_names_and_addresses_of_licences(spark):
+    texts = {"Licensed under AGPL-3.0": ["agpl-3.0"], "https://creativecommons.org/publicdomain/zero/1.0/": ["cc0-1.0"],
+             "Permission to use, copy, modify, and distribute this software": ["isc"]}
+    found = {r["text"]: r["labels"] for r in scan_licenses(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert found == texts
+
+
 def test_secrets_below_layers_of_encoding(spark):
     secret = "password=abcdef123456ghi"  # made up for the test
     inner = base64.b64encode(gzip.compress(secret.encode())).decode()
