@@ -16,6 +16,11 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Word phrases and the labels that they always give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+#: What a space in a keyword or pattern stands for: white space, also over lines that begin with comment marks.
+BLANK = r"[\t\f\x0B \xA0]"
+GAP = rf"(?:{BLANK}*+(?:[\r\n]{BLANK}*+(?:(?:[#*/;%!>|:\"'-]++|dnl\b|rem\b){BLANK}*+)?+)++|{BLANK}++)"
+#: The number of a list item at the start of a line, which is no version of a name before it.
+ITEM = r"\s*[\r\n][\s#*/;%!>|:\"'-]*\d+[.)]\s"
 
 #: Licences with versions: label, keyword that the text must hold (a pattern), name, and versions.
 VERSIONED = [
@@ -49,9 +54,9 @@ PLAIN = [
     ("mit", r"\bmit\b", r"\bmit(/x11)? licen[sc]e|licen[sc]ed? under (the )?mit\b"),
     ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("isc", r"\bisc|permission to use", r"\bisc licen[sc]e|permission to use, copy, modify, and(/or)? distribute this software"),
-    ("bsd-2-clause", "bsd", r"\b(2-clause|simplified|freebsd) bsd( licen[sc]e)?|\bbsd[- ]2-clause( licen[sc]e)?"),
-    ("bsd-3-clause", "bsd", r"\b(3-clause|new|revised|modified) bsd( licen[sc]e)?|\bbsd[- ]3-clause( licen[sc]e)?"),
-    ("bsd-4-clause", "bsd", r"\b(4-clause|original) bsd( licen[sc]e)?|\bbsd[- ]4-clause( licen[sc]e)?"),
+    ("bsd-2-clause", "bsd", r"\b(2-clause|simplified|freebsd) bsd( licen[sc]e)?|\bbsd[ -]2-clause( licen[sc]e)?"),
+    ("bsd-3-clause", "bsd", r"\b(3-clause|new|revised|modified) bsd( licen[sc]e)?|\bbsd[ -]3-clause( licen[sc]e)?"),
+    ("bsd-4-clause", "bsd", r"\b(4-clause|original) bsd( licen[sc]e)?|\bbsd[ -]4-clause( licen[sc]e)?"),
     ("bsd", "bsd", r"\bbsd(-style)? licen[sc]e"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms, with or without modification"),
     ("zlib", "zlib", r"\bzlib(/libpng)? licen[sc]e"),
@@ -61,10 +66,15 @@ PLAIN = [
     ("public-domain", "public domain", r"(released|placed|dedicated|is) (in|into|to) the public domain"),
     ("proprietary", "all rights reserved", r"all rights reserved"),
     ("proprietary", "copyright", r"copyright (\(c\)|©)? ?[12]\d{3}"),
-    ("other", "licen", r"(licen[sc]ed|released|distributed) under (the |a |an )?[^.\n]{1,60}? licen[sc]e"),
+    ("other", "licen", r"(licen[sc]ed|released|distributed) under (the |a |an )?(?:[^.\n]|\n(?!\s*\n)){1,60}? licen[sc]e"),
 ]
 
 
+def spaced(pattern: str) -> str:
+    """Let every space of a pattern match any gap between words."""
+    return pattern.replace("[ -]", "(?: |-)").replace(" ", GAP)
+
+
 @cache
 def rules() -> list[tuple[str, str, str]]:
     """All rules as (label, keyword, pattern), the more telling first: grants that name a version,
@@ -76,7 +86,7 @@ def rules() -> list[tuple[str, str, str]]:
         major = number.removesuffix(".0").replace(".", r"\.") + (r"(\.0)?" if number.endswith(".0") else "")
         end = r"(?![.]?\d)"
         later = rf",?( or \(?at your option\)? any later version| or later|\+){end}"
-        versioned = rf"({name}),?[ -]?(version |v\.? ?)?{major}"
+        versioned = rf"({name}),?(?!{ITEM})[ -]?(version |v\.? ?)?{major}"
         named.extend([(f"{label}-{number}-or-later", keyword, f"{grant}?{versioned}{later}")] if "gpl" in label else [])
         named.append((f"{label}-{number}", keyword, f"{grant}{versioned}{end}"))
         cited.append((f"{label}-{number}", keyword, versioned + end))
@@ -93,7 +103,7 @@ def rules() -> list[tuple[str, str, str]]:
             add(label, keyword, name, number, True)
         loose.append((label, keyword, f"{grant}?({name})(?![a-z0-9])"))
     plain = [(label, keyword, pattern if label == "other" else f"{grant}?({pattern})") for label, keyword, pattern in PLAIN]
-    return named + cited + loose + plain
+    return [(label, keyword, spaced(pattern)) for label, keyword, pattern in named + cited + loose + plain]
 
 
 @cache
@@ -107,10 +117,10 @@ def keywords() -> dict[str, list[str]]:
 def keywords_in(text: Column) -> Column:
     """The keywords that a lower-case text holds; only rules with one of them can match."""
     words = F.array(*[F.lit(w) for w in sorted({w for words in keywords().values() for w in words})])
-    listed = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*map(F.lit, words)).alias("words")) for k, words in keywords().items()])
+    listed = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(spaced(k)).alias("pattern"), F.array(*map(F.lit, words)).alias("words")) for k, words in keywords().items()])
 
     def held(present: Column) -> Column:
-        likely = F.filter(listed, lambda k: F.arrays_overlap(k["words"], present) & F.rlike(text, k["keyword"]))
+        likely = F.filter(listed, lambda k: F.arrays_overlap(k["words"], present) & F.rlike(text, k["pattern"]))
         return F.when(F.size(present) > 0, F.transform(likely, lambda k: k["keyword"])).otherwise(F.array().cast("array<string>"))
 
     return let(F.filter(words, lambda w: F.contains(text, w)), held)

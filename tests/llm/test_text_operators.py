@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from maillard.llm import near_duplicates
 from maillard.llm.inner_product import top_inner_products
 from maillard.llm.language import fit_languages, identify_languages
-from maillard.llm.licenses import keywords, rules, scan_licenses
+from maillard.llm.licenses import GAP, keywords, rules, scan_licenses, spaced
 from maillard.llm.line_quality import apply_line_rules
 from maillard.llm.mixing import mix_sources, mixed_documents
 from maillard.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
@@ -217,11 +217,11 @@ def example(parsed, draw):
 def test_keywords_pass_all_that_their_rules_match():
     draw = Random(1)
     for label, keyword, pattern in rules():
-        parsed = re._parser.parse(pattern)
+        parsed = re._parser.parse(pattern.replace(GAP, " "))
         texts = [t for t in (example(parsed, draw) for _ in range(60)) if re.search(pattern, t)]
         assert texts, pattern
         for text in texts:
-            assert re.search(keyword, text) and any(w in text for w in keywords()[keyword]), (label, text)
+            assert re.search(spaced(keyword), text) and any(w in text for w in keywords()[keyword]), (label, text)
 
 
 def test_short_names_and_addresses_of_licences(spark):
@@ -231,6 +231,14 @@ def test_short_names_and_addresses_of_licences(spark):
     assert found == texts
 
 
+def test_licence_notices_over_several_lines(spark):
+    texts = {" * the terms of the GNU Lesser General Public\n * License as published": ["gpl", "lgpl"], "Licensed under the Apache  License,\r\n# Version 2.0": ["apache", "apache-2.0"],
+             "Mozilla Public License\n\n2. Definitions": ["mpl"], "released under the Acme\nWidget License": ["other"]}
+    found = {r["text"]: r for r in scan_licenses(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert {t: r["labels"] for t, r in found.items()} == texts
+    assert all(t[r["notices"][0]["end"] - 1].isalnum() for t, r in found.items())
+
+
 def test_secrets_below_layers_of_encoding(spark):
     secret = "password=abcdef123456ghi"  # made up for the test
     inner = base64.b64encode(gzip.compress(secret.encode())).decode()
