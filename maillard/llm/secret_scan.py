@@ -6,8 +6,8 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterator
-from urllib.parse import unquote_to_bytes
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,12 +21,8 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: Encoded passages, each with a string that a text must hold for the pattern to be tried. They start where a
-#: word does or after a stray mark, so that a long word without escapes is read once.
-ESCAPES = {
-    "%": re.compile(r"(?<![^\s\"'<>%])[^\s\"'<>%]*(?:%[0-9A-Fa-f]{2}[^\s\"'<>%]*)+"),
-    "\\": re.compile(r"(?<![^\s\"'<>\\])[^\s\"'<>\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\"'<>\\]*)+"),
-}
+#: Percent signs (neighbours may be bytes of one character) and backslash escapes.
+ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Characters of one decoded layer that are searched at most; a larger one is itself reported, as "packed".
 LARGEST_LAYER = 1 << 25
@@ -42,11 +38,43 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
                     yield kind, m.start(), m.end()
 
 
-def unescape(mark: str, part: str) -> str:
-    """Undo percent signs or backslash escapes."""
-    if mark == "%":
-        return unquote_to_bytes(part).decode("utf-8", "replace")
-    return re.sub(r"\\[ux]([0-9A-Fa-f]{4}|[0-9A-Fa-f]{2})", lambda m: chr(int(m[1], 16)), part)
+def unescape(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | None:
+    """Undo all escapes of a text in place; None if it has none.
+
+    Also gives a function from start and end in the result to those in the text.
+    """
+    parts, size, at = [], 0, 0
+    table = []  # start in the result, start in the text, and characters of the text for an escape (0: as it is)
+
+    def add(part: str, start: int, width: int) -> None:
+        nonlocal size
+        table.append((size, start, width))
+        parts.append(part)
+        size += len(part)
+
+    for m in ESCAPES.finditer(text):
+        if m.start() > at:
+            add(text[at : m.start()], at, 0)
+        at = m.start()
+        if m[1]:
+            for c in bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "surrogateescape"):
+                invalid = "\udc80" <= c <= "\udcff"
+                width = 3 * (1 if invalid else len(c.encode()))
+                add("\ufffd" if invalid else c, at, width)
+                at += width
+        else:
+            add(chr(int(m[2] or m[3], 16)), at, m.end() - at)
+        at = m.end()
+    if not table:
+        return None
+    add(text[at:], at, 0)
+    starts = [x[0] for x in table]
+
+    def locate(start: int, end: int) -> tuple[int, int]:
+        (a, first, width), (b, last, last_width) = (table[bisect_right(starts, k) - 1] for k in (start, end - 1))
+        return first + (0 if width else start - a), last + (last_width or end - b)
+
+    return "".join(parts), locate
 
 
 def unpack(part: str) -> str | None:
@@ -73,34 +101,38 @@ def unpack(part: str) -> str | None:
     return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
 
 
-def layers(text: str) -> Iterator[tuple[int, int, str | None]]:
-    """Start, end and decoded form of every encoded passage of a text."""
-    for mark, pattern in ESCAPES.items():
-        if mark in text:
-            yield from ((m.start(), m.end(), unescape(mark, m[0])) for m in pattern.finditer(text))
+def passages(text: str) -> Iterator[tuple[int, int, str | None]]:
+    """Start, end and decoded form of every base64 passage of a text."""
     yield from ((m.start(), m.end(), unpack(m[0])) for m in BASE64.finditer(text))
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and depth of all secrets, by start.
 
-    Depth 0 is the text itself. Decoded passages go on a worklist and are searched and decoded
-    in turn until nothing new comes out; a secret below gets the span, in the text itself, of
-    the encoded passage that holds it. A passage that decodes to a layer it came from isn't
-    followed again.
+    Depth 0 is the text itself. Decoded layers go on a worklist and are searched and decoded in
+    turn until nothing new comes out. Escapes are undone in the whole layer, and a secret found
+    then has its own span in the text; one in base64 gets the span of the encoded passage. A layer
+    that was already read at its place isn't followed again.
     """
-    found = {(kind, a, b): 0 for kind, a, b in matches(text)}
-    work = [(a, b, inner, 1) for a, b, inner in layers(text) if inner is not None]
-    seen = {text}
+    found, seen = {}, set()
+    work = [(text, 0, len(text), lambda a, b: (a, b), 0)]
     while work:
-        start, end, layer, depth = work.pop()
-        if layer == "":
-            found.setdefault(("packed", start, end), depth)
-        elif (start, end, layer) not in seen and layer != text:
-            seen.add((start, end, layer))
-            for kind, _, _ in matches(layer):
-                found.setdefault((kind, start, end), depth)
-            work += [(start, end, inner, depth + 1) for _, _, inner in layers(layer) if inner is not None]
+        layer, start, end, locate, depth = work.pop()
+        if (start, end, layer) in seen:
+            continue
+        seen.add((start, end, layer))
+        for kind, a, b in matches(layer):
+            key = (kind, *locate(a, b))
+            found[key] = min(depth, found.get(key, depth))
+        if plain := unescape(layer):
+            inner, within = plain
+            work.append((inner, start, end, lambda a, b, outer=locate, within=within: outer(*within(a, b)), depth + 1))
+        for a, b, inner in passages(layer):
+            span = locate(a, b)
+            if inner == "":
+                found.setdefault(("packed", *span), depth + 1)
+            elif inner is not None:
+                work.append((inner, *span, lambda a, b, span=span: span, depth + 1))
     order = [*KINDS, "packed"]
     return sorted(((*k, depth) for k, depth in found.items()), key=lambda x: (x[1], order.index(x[0]), x[2]))
 

@@ -252,6 +252,12 @@ def test_secrets_below_layers_of_encoding(spark):
     assert [len(r["secrets"]) for r in find_secrets(docs).sort("doc_id").collect()] == [1, 0, 0, 0, 1]
 
 
+def test_escapes_within_a_value():
+    for text in ('é password: "abc%2Bdefghijkl" %C3%A9', '%C3%A9%ff {"token": "abc\\u002bdefghijkl"}'):  # made up for the test
+        start, end = re.search("password|token", text).start(), text.index("jkl") + 3
+        assert find_spans(text) == [("assign", start, end, 1)]
+
+
 def test_inner_products_equal_brute_force(spark):
     random = np.random.RandomState(2)
     vectors = [(k, [float(x) for x in random.normal(size=8)]) for k in range(300)]
