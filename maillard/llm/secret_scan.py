@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
@@ -24,6 +23,8 @@ KINDS = {
 #: Percent signs (neighbours may be bytes of one character) and backslash escapes.
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: ASCII characters in UTF-16, of either byte order.
+WIDE = re.compile(rb"(?:[\x01-\x7f]\0){2,}|(?:\0[\x01-\x7f]){2,}")
 #: Characters of one decoded layer that are searched at most; a larger one is itself reported, as "packed".
 LARGEST_LAYER = 1 << 25
 SPANS = "array<struct<kind:string,start:int,end:int,depth:int>>"
@@ -78,27 +79,26 @@ def unescape(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | N
 
 
 def unpack(part: str) -> str | None:
-    """Undo base64 and, below it, gzip or zlib; None if no text comes out, and an empty
-    string if it is too large to search."""
+    """Undo base64 and, below it, gzip or zlib; None if the result is too large to search.
+
+    Whatever comes out is read as text, as secrets also stand between other bytes.
+    """
     part = part.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(part + "=" * (-len(part) % 4), validate=True)
-    except binascii.Error:
-        return None
+    part = part[: len(part) - (len(part) % 4 == 1)]  # a single character left over holds no byte
+    data = base64.b64decode(part + "=" * (-len(part) % 4))
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        reader = zlib.decompressobj(wbits=47)  # either header
-        try:
-            data = reader.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            pass  # a text that begins like compressed data
-        else:
-            if reader.unconsumed_tail:
-                return ""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+        unpacked, rest = b"", data
+        while rest[:2] == b"\x1f\x8b" or rest is data:
+            reader = zlib.decompressobj(wbits=47)  # either header
+            try:
+                unpacked += reader.decompress(rest, LARGEST_LAYER)
+            except zlib.error:
+                break  # a text that begins like compressed data
+            if reader.unconsumed_tail or len(unpacked) > LARGEST_LAYER:
+                return None
+            rest = reader.unused_data
+        data = unpacked or data
+    return WIDE.sub(lambda m: m[0].replace(b"\0", b""), data).decode("utf-8", "replace")
 
 
 def passages(text: str) -> Iterator[tuple[int, int, str | None]]:
@@ -129,9 +129,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, int]]:
             work.append((inner, start, end, lambda a, b, outer=locate, within=within: outer(*within(a, b)), depth + 1))
         for a, b, inner in passages(layer):
             span = locate(a, b)
-            if inner == "":
+            if inner is None:
                 found.setdefault(("packed", *span), depth + 1)
-            elif inner is not None:
+            else:
                 work.append((inner, *span, lambda a, b, span=span: span, depth + 1))
     order = [*KINDS, "packed"]
     return sorted(((*k, depth) for k, depth in found.items()), key=lambda x: (x[1], order.index(x[0]), x[2]))

@@ -258,6 +258,15 @@ def test_escapes_within_a_value():
         assert find_spans(text) == [("assign", start, end, 1)]
 
 
+def test_secrets_in_encoded_files_of_any_kind():
+    secret = "name=x\u3000y\npassword=abcdef123456ghi\n"  # made up for the test
+    files = [secret.encode("utf-8-sig"), secret.encode("utf-16"), secret.encode("utf-16-be"), b"\xff\0\xfe" + secret.encode(), gzip.compress(b"a\0\xff") + gzip.compress(secret.encode() + b"\0" * 99)]
+    for data in files:
+        inner = base64.b64encode(data).decode()
+        assert find_spans(f"see {inner} now") == [("assign", 4, 4 + len(inner), 1)], data
+    assert find_spans(base64.b64encode(gzip.compress(b"")).decode()) == []
+
+
 def test_inner_products_equal_brute_force(spark):
     random = np.random.RandomState(2)
     vectors = [(k, [float(x) for x in random.normal(size=8)]) for k in range(300)]
