@@ -23,6 +23,8 @@ KINDS = {
 #: Percent signs (neighbours may be bytes of one character) and backslash escapes.
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: The next line of wrapped base64, which holds nothing else.
+NEXT_LINE = re.compile(r"\r?\n[ \t>#*]*([A-Za-z0-9+/_-]++={0,2})(?![^\s\"'<\\])(?![ \t]+\S)")
 #: ASCII characters in UTF-16, of either byte order.
 WIDE = re.compile(rb"(?:[\x01-\x7f]\0){2,}|(?:\0[\x01-\x7f]){2,}")
 #: Characters of one decoded layer that are searched at most; a larger one is itself reported, as "packed".
@@ -102,8 +104,22 @@ def unpack(part: str) -> str | None:
 
 
 def passages(text: str) -> Iterator[tuple[int, int, str | None]]:
-    """Start, end and decoded form of every base64 passage of a text."""
-    yield from ((m.start(), m.end(), unpack(m[0])) for m in BASE64.finditer(text))
+    """Start, end and decoded form of every base64 passage of a text.
+
+    Lines of equal length and the one after them are one passage. Each is also read alone, since
+    values of equal length may stand below each other.
+    """
+    joined = 0
+    for m in BASE64.finditer(text):
+        yield m.start(), m.end(), unpack(m[0])
+        if m.start() >= joined:
+            lines, end = [m[0]], m.end()
+            while len(lines[-1]) == len(m[0]) and lines[-1][-1] != "=" and (line := NEXT_LINE.match(text, end)) and len(line[1]) <= len(m[0]):
+                lines.append(line[1])
+                end = line.end()
+            if len(lines) > 1:
+                joined = end
+                yield m.start(), end, unpack("".join(lines))
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, int]]:

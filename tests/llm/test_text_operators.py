@@ -267,6 +267,16 @@ def test_secrets_in_encoded_files_of_any_kind():
     assert find_spans(base64.b64encode(gzip.compress(b"")).decode()) == []
 
 
+def test_secrets_in_wrapped_base64():
+    noise = "".join(f"{k * k}," for k in range(300))
+    secret = noise + " password=abcdef123456ghi"  # made up for the test
+    for data in (secret.encode(), gzip.compress(secret.encode())):
+        for width, end in ((64, "\n"), (76, "\r\n  ")):
+            plain = base64.b64encode(data).decode()
+            block = end.join(plain[k : k + width] for k in range(0, len(plain), width))
+            assert ("assign", 4, 4 + len(block), 1) in find_spans(f"see\n{block}\nand more")
+
+
 def test_inner_products_equal_brute_force(spark):
     random = np.random.RandomState(2)
     vectors = [(k, [float(x) for x in random.normal(size=8)]) for k in range(300)]
