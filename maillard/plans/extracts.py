@@ -79,6 +79,11 @@ class ExtractPlan:
     def typed(self) -> DataFrame:
         return self._keep(tb.typed_rows(self.current, self.checks, self.measures))
 
+    @cached_property
+    def summed(self) -> DataFrame:
+        """Typed rows with their three sums, for jobs that need no percentiles or positions."""
+        return scoring.add_group_sums(self.typed, self.measures)
+
     @cached_property
     def scored(self) -> DataFrame:
         return self._keep(scoring.score_rows(self.typed, self.measures))

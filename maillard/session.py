@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,3 +43,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     checkpoint_root(spark)
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as a table in ``folder``: computed once, the same for every later reader.
+
+    Used instead of a checkpoint where a job loops, as a table that is read has its
+    real size, while a checkpoint keeps the planner's estimate, which grows with every join.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a table that this run wrote and nothing reads any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

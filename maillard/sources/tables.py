@@ -28,6 +28,15 @@ class Corpus:
     def word_files(self) -> DataFrame:
         return self.table("word_files")
 
+    def late_uploads(self) -> DataFrame:
+        return self.table("late_uploads")
+
+    def uploads(self) -> DataFrame:
+        """Both upload folders; a path in both is the later upload."""
+        late = self.late_uploads()
+        earlier = self.word_files().join(late.select("path"), "path", "left_anti")
+        return late.unionByName(earlier)
+
     def measure_catalogue(self) -> DataFrame:
         return self.table("measure_catalogue")
 
