@@ -116,7 +116,11 @@ SELECT request_id, CAST(total_rows AS BIGINT) AS total_rows, CAST(matching_rows
 FROM f"""
 )
 
-_NUM_CASE = "CASE sort_column " + " ".join(f"WHEN '{n}' THEN {c}" for n, c in zip(_NAMES[2:], _COLS[2:])) + " END"
+def _published(c: str) -> str:
+    return f"sign({c}) * floor(abs({c}) * 100 + 0.5 + 1e-7) / 100"
+
+
+_NUM_CASE = "CASE sort_column " + " ".join(f"WHEN '{n}' THEN {_published(c)}" for n, c in zip(_NAMES[2:], _COLS[2:])) + " END"
 _TXT_CASE = "CASE sort_column WHEN 'Category' THEN Category WHEN 'Food' THEN Food END"
 _IS_TXT = "coalesce(sort_column IN ('Category', 'Food'), false)"
 _DESC = f"coalesce(sort_desc, NOT {_IS_TXT})"
@@ -136,3 +140,16 @@ r AS (
 SELECT request_id, CAST(rk - page_index * page_length AS INTEGER) AS slot, row_index
 FROM r WHERE rk > page_index * page_length AND rk <= (page_index + 1) * page_length"""
 )
+
+BROWSE_ZERO_RESULT_TERMS_SQL = (
+    _CHAIN + "," + _REQ.replace("WITH req AS", "req AS")
+    + f""",
+asked AS (
+  SELECT path, lower({_strip('food_term')}) AS term, request_id, session_id FROM chk
+  WHERE reason IS NULL AND path IN (SELECT path FROM typed)
+)
+SELECT a.path, a.term, count(DISTINCT request_id) AS requests, count(DISTINCT session_id) AS sessions
+FROM asked a
+WHERE a.term <> '' AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.path = a.path AND contains(lower(t.Food), a.term))
+GROUP BY a.path, a.term"""
+)
