@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import cached_property, lru_cache
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillard.operators import extracts as ex
 from maillard.operators import scoring, search, summaries
 from maillard.operators import tables as tb
+from maillard.session import shared_stage
 from maillard.sources.catalogue import Measures, published_names, read_methods, scored_columns
 from maillard.sources.tables import Corpus
 
@@ -40,9 +40,9 @@ class ExtractPlan:
         current rows outright (rows of one extraction per path, e.g. Word files).
 
         With ``cache`` the current rows, table checks, typed rows and scored
-        rows are persisted (memory, then local disk): later stages and jobs
-        read them several times, and without it each branch of a plan would
-        recompute them. Lost blocks are recomputed from the lineage.
+        rows are written when they are first used (see ``shared_stage``): later
+        stages and jobs read them several times, and without it each branch of
+        a plan would recompute them.
         """
         self.spark = spark
         self.corpus = Corpus(spark, root)
@@ -50,8 +50,8 @@ class ExtractPlan:
         self._current = current
         self._cache = cache
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._cache else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return shared_stage(df, name) if self._cache else df
 
     @cached_property
     def measures(self) -> Measures:
@@ -68,16 +68,16 @@ class ExtractPlan:
     @cached_property
     def current(self) -> DataFrame:
         if self._current is not None:
-            return self._keep(self._current)
-        return self._keep(ex.current_rows(self.extracts))
+            return self._keep(self._current, "current-rows")
+        return self._keep(ex.current_rows(self.extracts), "current-rows")
 
     @cached_property
     def checks(self) -> DataFrame:
-        return self._keep(tb.table_checks(self.current, self.measures))
+        return self._keep(tb.table_checks(self.current, self.measures), "table-checks")
 
     @cached_property
     def typed(self) -> DataFrame:
-        return self._keep(tb.typed_rows(self.current, self.checks, self.measures))
+        return self._keep(tb.typed_rows(self.current, self.checks, self.measures), "typed-rows")
 
     @cached_property
     def summed(self) -> DataFrame:
@@ -86,7 +86,7 @@ class ExtractPlan:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self._keep(scoring.score_rows(self.typed, self.measures))
+        return self._keep(scoring.score_rows(self.typed, self.measures), "scored-rows")
 
     @cached_property
     def pooled(self) -> DataFrame:
@@ -102,7 +102,7 @@ class ExtractPlan:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return summaries.summary_by_label(self.scored, self.methods)
+        return summaries.summary_by_label(self.summed, self.methods)
 
 
 def current_row_extracts(spark: SparkSession, root: str) -> DataFrame:
@@ -158,52 +158,52 @@ def pooled_scored_table(spark: SparkSession, root: str) -> DataFrame:
 def summary_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Per file: count and mean sums per cooking method read from the food name."""
     p = ExtractPlan(spark, root)
-    return summaries.summary_by_label(p.scored, p.methods)
+    return summaries.summary_by_label(p.summed, p.methods)
 
 
 def summary_by_label_qualified(spark: SparkSession, root: str) -> DataFrame:
     """As the label summary, also counting qualified suffixes like '(lean, boiled)'."""
     p = ExtractPlan(spark, root)
-    return summaries.summary_by_label(p.scored, p.methods, qualified=True)
+    return summaries.summary_by_label(p.summed, p.methods, qualified=True)
 
 
 def pooled_summary_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Count and mean sums per cooking method over the whole corpus."""
     p = ExtractPlan(spark, root)
-    return summaries.summary_by_label(p.scored, p.methods, per_path=False)
+    return summaries.summary_by_label(p.summed, p.methods, per_path=False)
 
 
 def food_labels(spark: SparkSession, root: str) -> DataFrame:
     """Every scored food with its default and qualified cooking-method label."""
     p = ExtractPlan(spark, root)
-    return summaries.label_rows(p.scored, p.methods)
+    return summaries.label_rows(p.summed, p.methods)
 
 
 def unlabelled_foods(spark: SparkSession, root: str) -> DataFrame:
     """Scored foods that get no label, i.e. what the label summary leaves out."""
     p = ExtractPlan(spark, root)
-    return summaries.unlabelled_foods(p.scored, p.methods)
+    return summaries.unlabelled_foods(p.summed, p.methods)
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per file and category: rows and the mean, least and greatest Total."""
-    return summaries.category_summary(ExtractPlan(spark, root).scored)
+    return summaries.category_summary(ExtractPlan(spark, root).summed)
 
 
 def pooled_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per category over the whole corpus: rows and the mean, least and greatest Total."""
-    return summaries.category_summary(ExtractPlan(spark, root).scored, per_path=False)
+    return summaries.category_summary(ExtractPlan(spark, root).summed, per_path=False)
 
 
 def food_across_files(spark: SparkSession, root: str) -> DataFrame:
     """Per food name across all files: files, rows and the spread of its Total."""
-    return summaries.food_across_files(ExtractPlan(spark, root).scored)
+    return summaries.food_across_files(ExtractPlan(spark, root).summed)
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted table: rows, header width and the range of each sum."""
     p = ExtractPlan(spark, root)
-    return summaries.table_profile(p.scored, p.checks)
+    return summaries.table_profile(p.summed, p.checks)
 
 
 TOP_K = 10
@@ -211,8 +211,9 @@ TOP_K = 10
 
 def top_foods_by_total(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Per file, the k foods with the highest Total (ties by published position)."""
-    scored = ExtractPlan(spark, root).scored
-    top = scoring.top_by(scored, ["path"], [F.col("Total").desc(), F.col("position")], k)
+    rows = ExtractPlan(spark, root).summed
+    # Rows with equal totals keep their published order.
+    top = scoring.top_by(rows, ["path"], [F.col("Total").desc(), *map(F.col, scoring.SCORED_ORDER)], k)
     return top.select("path", F.col("rank").cast("int").alias("rank"), "row_index", "Food", "Total")
 
 
@@ -222,7 +223,7 @@ GENERAL_SEARCH = 'beef "pan-fried"'
 
 def search_food_names(spark: SparkSession, root: str, term: str = FOOD_TERM) -> DataFrame:
     """Scored foods, across all files, whose name contains ``term`` ignoring case."""
-    return search.search_food_names(ExtractPlan(spark, root).scored, term)
+    return search.search_food_names(ExtractPlan(spark, root).summed, term)
 
 
 def search_all_columns(spark: SparkSession, root: str, query: str = GENERAL_SEARCH) -> DataFrame:

@@ -33,7 +33,7 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct published food names."""
-    return ExtractPlan(spark, root).scored.select(F.col("Food").alias("text")).where(
+    return ExtractPlan(spark, root).typed.select(F.col("Food").alias("text")).where(
         F.col("text").isNotNull()
     ).distinct()
 

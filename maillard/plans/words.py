@@ -59,7 +59,7 @@ def word_file_scored_table(spark: SparkSession, root: str) -> DataFrame:
 def word_file_summary_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Count and mean sums per cooking method for every accepted Word file."""
     plan = word_plan(spark, root)
-    return summaries.summary_by_label(plan.scored, plan.methods)
+    return summaries.summary_by_label(plan.summed, plan.methods)
 
 
 def publish_word_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

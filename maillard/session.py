@@ -59,3 +59,23 @@ def remove_written(spark: SparkSession, folder: str) -> None:
     """Remove a table that this run wrote and nothing reads any more."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+# Stages written in this process: application, input files, plan, table.
+_written_stages: list[tuple[str, list[str], DataFrame, DataFrame]] = []
+
+
+def shared_stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read by every job of this session that needs the same stage.
+
+    It is a table in the shared folder: later jobs read only the columns they use, their
+    plans start from the table instead of repeating all steps before it, and nothing is lost
+    with an executor. New input files give a new stage.
+    """
+    app, inputs = df.sparkSession.sparkContext.applicationId, sorted(df.inputFiles())
+    for other, files, plan, table in _written_stages:
+        if other == app and files == inputs and plan.sameSemantics(df):
+            return table
+    table = written(df, run_folder(df.sparkSession, name))
+    _written_stages.append((app, inputs, df, table))
+    return table
