@@ -15,6 +15,7 @@ from maillard.llm.packing import pack_documents
 from maillard.llm.quality import fit_quality, score_quality
 from maillard.llm.secret_scan import find_secrets, listed
 from maillard.llm.tokens import count_tokens, tokenizer_file
+from maillard.llm.whitening import whiten
 from maillard.sources.tables import Corpus
 
 TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +88,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     plain = F.filter("secrets", lambda x: x["depth"] == 0)
     count = lambda kind: F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector on the sixteen main components of all, with equal variance on each."""
+    rows = Corpus(spark, tables_dir).table("embeddings")
+    finite = "embedding is not null and not exists(embedding, e -> e is null or isnan(e) or abs(e) = double('infinity'))"
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    return whiten(rows.where(finite).select("vec_id", steps.alias("x")))
