@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maillard.llm.collocations import collocations
 from maillard.llm.inner_product import top_inner_products
 from maillard.llm.language import fit_languages, identify_languages
 from maillard.llm.licenses import scan_licenses
@@ -96,3 +97,8 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     finite = "embedding is not null and not exists(embedding, e -> e is null or isnan(e) or abs(e) = double('infinity'))"
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
     return whiten(rows.where(finite).select("vec_id", steps.alias("x")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most closely."""
+    return collocations(Corpus(spark, tables_dir).table("documents"))
