@@ -26,10 +26,11 @@ def _count_windows(parts: int):
     """Rows with either a run of windows (part, run) or a word and its places."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, tries, waiting, places = Words(), defaultdict(PhraseTrie), defaultdict(list), defaultdict(lambda: np.zeros(0, np.int64))
+        words, tries, waiting, lengths = Words(), defaultdict(PhraseTrie), defaultdict(list), defaultdict(int)
+        places = defaultdict(lambda: np.zeros(0, np.int64))
 
         def insert(lang: str) -> None:
-            numbers = np.concatenate(waiting.pop(lang))
+            numbers, lengths[lang] = np.concatenate(waiting.pop(lang)), 0
             found = np.bincount(numbers, minlength=len(places[lang]))
             found[: len(places[lang])] += places[lang]
             places[lang] = found
@@ -62,7 +63,8 @@ def _count_windows(parts: int):
             for text, lang in zip(batch["text"], batch["lang"]):
                 lang = lang.as_py()
                 waiting[lang].append(words.numbers(text.as_py()))
-                if sum(map(len, waiting[lang])) > CHUNK:
+                lengths[lang] += len(waiting[lang][-1])
+                if lengths[lang] > CHUNK:
                     insert(lang)
                     if sum(trie.entries for trie in tries.values()) > ENTRIES:
                         yield from spill(ENTRIES // (2 * len(tries)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -84,17 +85,18 @@ class PhraseTrie:
     def take(self, keep: int) -> np.ndarray:
         """Remove whole subtrees, the largest first, until ``keep`` entries are left; their windows
         as rows of four word numbers and a count."""
-        size = lambda below: len(below) if isinstance(below, Counter) else sum(map(len, below.values()))
-        taken = []
-        for word in sorted(self.subtrees, key=lambda w: -size(self.subtrees[w])):
+        sizes = {w: len(below) if isinstance(below, Counter) else sum(map(len, below.values())) for w, below in self.subtrees.items()}
+        containers, first = [], []
+        for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.entries <= keep:
                 break
             below = self.subtrees.pop(word)
-            for container in [below] if isinstance(below, Counter) else below.values():
-                keys, counts = np.fromiter(container.keys(), np.int64, len(container)), np.fromiter(container.values(), np.int64, len(container))
-                taken.append(np.stack([np.full(len(keys), word), keys >> 2 * BITS, keys >> BITS & MASK, keys & MASK, counts], axis=1))
-                self.entries -= len(container)
-        return np.concatenate(taken) if taken else np.empty((0, LONGEST + 1), np.int64)
+            containers += [below] if isinstance(below, Counter) else below.values()
+            first += [word] * (len(containers) - len(first))
+            self.entries -= sizes[word]
+        lengths = np.fromiter(map(len, containers), np.int64, len(containers))
+        keys, counts = (np.fromiter(chain.from_iterable(each), np.int64, lengths.sum()) for each in (containers, (c.values() for c in containers)))
+        return np.stack([np.repeat(np.array(first, np.int64), lengths), keys >> 2 * BITS, keys >> BITS & MASK, keys & MASK, counts], axis=1)
 
 
 def sorted_runs(windows: np.ndarray, words: list[bytes], parts: int) -> Iterator[tuple[int, bytes]]:
