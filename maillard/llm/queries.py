@@ -14,6 +14,7 @@ from maillard.llm.mixing import mix_sources
 from maillard.llm.near_duplicates import link_near_duplicates
 from maillard.llm.packing import pack_documents
 from maillard.llm.quality import fit_quality, score_quality
+from maillard.llm.repeats import remove_repeats
 from maillard.llm.secret_scan import find_secrets, listed
 from maillard.llm.tokens import count_tokens, tokenizer_file
 from maillard.llm.whitening import whiten
@@ -102,3 +103,10 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words hold together most closely."""
     return collocations(Corpus(spark, tables_dir).table("documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere too, and a digest of the rest."""
+    found = remove_repeats(Corpus(spark, tables_dir).table("documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
