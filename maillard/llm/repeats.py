@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from maillard.llm.anchors import Anchors
 from maillard.llm.batches import use_small_batches
 from maillard.llm.suffixes import equal_prefixes
-from maillard.session import run_folder, written
+from maillard.session import remove_written, run_folder, written
 
 # Bytes of an anchor, and bytes whose suffixes one task sorts.
-PART, SHARE = 120, 4_000_000
+PART, SHARE = 120, 1_500_000
 
 TEXT = ["print", "n_bytes"]  # tells texts apart
 RUNS = "print long, n_bytes long, first long, last long"
@@ -89,6 +89,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     anchors = written(texts.select("text", "print").mapInArrow(_find_anchors(length), kinds), f"{folder}/anchors")
     often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     shared = written(anchors.join(often, "anchor"), f"{folder}/shared")
+    remove_written(spark, f"{folder}/anchors")
     around = shared.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "place")).alias("at"))
     around = written(around.select("anchor", "around", "copies", "at.*"), f"{folder}/around")
     known = shared.join(around.where("copies > 1").select("anchor", "around"), ["anchor", "around"]).select(
