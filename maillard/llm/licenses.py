@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maillard.llm.native import let, text_or_empty
+from maillard.llm.native import let, running, text_or_empty
 
 #: Anything that separates words here: ASCII other than digits and letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -130,16 +130,13 @@ def places(text: Column, pattern: Column) -> Column:
     """Start and end of every match of a pattern, as an array of structs."""
 
     def spans(hits: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), F.length)
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
+        lengths = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(hit).alias("hit"), (F.length(gap) + F.length(hit)).alias("both")))
+        return let(lengths, ends)
 
-        def step(a: Column, x: Column) -> Column:
-            start = a["at"] + x["gap"]
-            end = start + x["hit"]
-            return F.struct(end.alias("at"), F.concat(a["found"], F.array(F.struct(start.alias("start"), end.alias("end")))).alias("found"))
-
-        pairs = F.slice(F.arrays_zip(gaps.alias("gap"), F.transform(hits, F.length).alias("hit")), 1, F.size(hits))
-        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
-        return F.aggregate(pairs, none, step, lambda a: a["found"])
+    def ends(lengths: Column) -> Column:
+        reached = running(F.transform(lengths, lambda x: x["both"]), lambda x, y: x + y)
+        return F.zip_with(reached, lengths, lambda end, x: F.struct((end - x["hit"]).alias("start"), end.alias("end")))
 
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), spans)
 
@@ -153,13 +150,11 @@ def detections(text: Column, held: Column) -> Column:
     tried = F.filter(listed, lambda r: F.array_contains(held, r["keyword"]))
     found = F.flatten(F.transform(tried, lambda r: F.transform(places(text, r["pattern"]), lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), r["priority"].alias("priority"), r["label"].alias("label")))))
 
-    def outer(a: Column, x: Column) -> Column:
-        end = -x["back"]
-        more = F.concat(a["kept"], F.array(F.struct(x["start"].alias("start"), end.alias("end"), x["label"].alias("label"), x["priority"].alias("priority"))))
-        return F.when(end > a["reach"], F.struct(end.alias("reach"), more.alias("kept"))).otherwise(a)
+    def outermost(ordered: Column) -> Column:
+        return let(running(F.transform(ordered, lambda x: -x["back"]), F.greatest), lambda reach: F.filter(ordered, lambda x, k: (k == 0) | (-x["back"] > F.get(reach, k - 1))))
 
-    none = F.struct(F.lit(-1).alias("reach"), F.array().cast(DETECTIONS).alias("kept"))
-    return F.aggregate(F.sort_array(found), none, outer, lambda a: a["kept"])
+    kept = let(F.sort_array(found), outermost)
+    return F.transform(kept, lambda x: F.struct(x["start"].alias("start"), (-x["back"]).alias("end"), x["label"].alias("label"), x["priority"].alias("priority")))
 
 
 DETECTIONS = "array<struct<start:int,end:int,label:string,priority:int>>"
