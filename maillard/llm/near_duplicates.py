@@ -109,8 +109,8 @@ def first_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     """Likely pairs (a, b): all of a small bucket, and each set of a large one with the set that
     shares most buckets with others."""
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    hubs = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", -F.col("node"))).alias("hub"))
-    large = members.filter(F.col("size") > SMALL_BUCKET).join(hubs.select(F.struct("key").alias("of"), (-F.col("hub.col2")).alias("b")), F.struct("key") == F.col("of"))
+    hubs = members.join(weights, "node").groupBy("key").agg(F.min(F.struct((-F.col("weight")).alias("first"), "node")).alias("hub"))
+    large = members.filter(F.col("size") > SMALL_BUCKET).join(hubs.select(F.struct("key").alias("of"), F.col("hub.node").alias("b")), F.struct("key") == F.col("of"))
     small = members.filter(F.col("size") <= SMALL_BUCKET)
     pairs = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").filter("a < b")
     pairs = pairs.select("a", "b").union(large.select(F.least("node", "b"), F.greatest("node", "b"))).filter("a < b").distinct()
@@ -231,10 +231,17 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest doc_id, once."""
-    found = link_near_duplicates(docs, n, percent).filter("doc_id IS NOT NULL")
+    """The documents without near-duplicates: of each group the one with the smallest doc_id, once.
+
+    Different texts under one doc_id are different documents, and only real copies go. Documents
+    without a doc_id come after all others of their group.
+    """
+    content = F.xxhash64("text").alias("content")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content).alias("doc_id")
+    rows = docs.select(key, "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    found = link_near_duplicates(rows, n, percent)
     ids = found.groupBy("doc_id").agg(F.first("kept").alias("kept"), (F.count("*") > 1).alias("repeated")).filter("repeated OR NOT kept").checkpoint()
-    rows = flag_possible(docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), ids, "listed")
+    rows = flag_possible(rows.select("doc_id", "row"), ids, "listed")
     listed = rows.filter("listed").join(ids.select("doc_id", "kept"), "doc_id", "left")
     once = listed.filter("kept").dropDuplicates(["doc_id"])
     return rows.filter("NOT listed").select("row.*").union(listed.filter("kept IS NULL").select("row.*")).union(once.select("row.*"))

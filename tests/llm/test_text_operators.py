@@ -110,6 +110,14 @@ def test_a_large_group_of_copies_becomes_one_component(spark):
     assert [r["doc_id"] for r in drop_near_duplicates(docs.union(docs)).collect()] == [0]
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    one, other, third = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, one), (1, other), (1, other), (2, one + " more"), (None, third), (None, other), (3, None), (3, None)]
+    docs = spark.createDataFrame([(k, t, "en", "s", "own", "own", "own") for k, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()]
+    assert Counter(kept) == Counter([(1, one), (1, other), (None, third), (3, None)])
+
+
 def test_large_buckets_lose_no_link(spark, monkeypatch):
     """Each text is similar to a few before and after it only, so one central text can't link them all."""
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 1)
@@ -186,6 +194,14 @@ def test_licences(spark):
     assert found[5]["n_words"] == 0 and found[3]["phrases"] is None and len(rules()) > 200
 
 
+def test_positions_in_a_text_of_many_notices(spark):
+    """All places of overlapping rules, as a plain search finds them, in a text with thousands of notices."""
+    line = "Licensed under the Apache License, Version 2.0. Copyright (c) 2020 by us.\n"
+    found = scan_licenses(spark.createDataFrame(rows_of([line * 3000]), SCHEMA)).first()
+    wanted = [(k * len(line) + a, k * len(line) + b, label) for k in range(3000) for a, b, label in ((0, 46, "apache-2.0"), (48, 66, "proprietary"))]
+    assert [(x["start"], x["end"], x["label"]) for x in found["notices"]] == wanted
+
+
 def test_licences_without_the_word_licence(spark):
     texts = {"Released under GPL v3": ["gpl-3.0"], "Available under CC BY-SA 4.0": ["cc-by-sa-4.0"], "BSD-3-Clause": ["bsd-3-clause"],
              "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"], "An example of a simple commit, according to Mitch": []}
