@@ -8,7 +8,6 @@ pandas UDF. Only texts without a stored vector are encoded, each once.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maillard.functions.vectors import is_usable
+from maillard.sources.commits import CommitLog
 
 Encoder = Callable[[list[str]], np.ndarray]
 
@@ -66,35 +66,54 @@ def embed_texts(texts: DataFrame, factory: Callable[[], Encoder]) -> DataFrame:
     return texts.select("text", encode(F.col("text")).alias("embedding"))
 
 
+class VectorStore:
+    """Computed vectors by encoder and text, kept under one folder in committed batches.
+
+    A batch counts once it is complete: a job that stops before leaves no vectors behind, and
+    the next one encodes its texts. An encoder reads its own batches only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.log = spark, CommitLog(spark, folder)
+
+    def vectors(self, encoder_id: str) -> DataFrame:
+        """(encoder_id, text, embedding) of all texts encoded so far."""
+        batches = self.log.state().get(encoder_id, [])
+        if not batches:
+            return self.spark.createDataFrame([], VECTORS)
+        return self.spark.read.schema(VECTORS).parquet(*batches)
+
+    def append(self, encoder_id: str, encoded: DataFrame) -> DataFrame:
+        """Add the vectors of new texts (text, embedding) and return them as stored."""
+        row = [F.lit(encoder_id).alias("encoder_id"), "text", F.col("embedding").cast("array<float>").alias("embedding")]
+        folder = self.log.new_folder()
+        encoded.select(*row, F.current_timestamp().alias("stored_at")).write.parquet(folder)
+        batch = self.spark.read.schema(VECTORS).parquet(folder)
+        if not batch.isEmpty():
+            state = self.log.state()
+            self.log.commit(state | {encoder_id: [*state.get(encoder_id, []), folder]})
+        return batch
+
+
+VECTORS = "encoder_id string, text string, embedding array<float>"
+
+
 def append_vectors(
-    spark: SparkSession,
     texts: DataFrame,
-    input_store: DataFrame,
-    store: str,
+    given: DataFrame,
+    store: VectorStore,
     encoder_id: str,
     encode: Callable[[DataFrame], DataFrame],
     usable_only: bool = False,
 ) -> DataFrame:
-    """Encode the texts that have no vector for ``encoder_id`` and append them.
+    """Encode the texts that have no vector for ``encoder_id`` yet, each once, and append them.
 
-    Known vectors are those of ``input_store`` and of earlier appends under
-    ``store``; with ``usable_only`` an unusable stored vector counts as missing.
-    The new rows are written as one new batch folder, so a retried task or a
-    rerun of the plan never appends twice; the batch read back is returned.
+    Known vectors are the ``given`` ones and those in ``store``; with ``usable_only`` an
+    unusable vector counts as missing. Returns what was appended.
     """
-    known = input_store.select("encoder_id", "text", "embedding")
-    try:
-        earlier = spark.read.parquet(store).select("encoder_id", "text", "embedding")
-        known = known.unionByName(earlier)
-    except Exception:
-        earlier = None
-    known = known.where(F.col("encoder_id") == F.lit(encoder_id))
+    known = given.select("encoder_id", "text", "embedding").where(F.col("encoder_id") == encoder_id)
+    known = known.unionByName(store.vectors(encoder_id))
     if usable_only:
         known = known.where(is_usable(F.col("embedding"), HASH_DIMENSION))
     wanted = texts.select("text").distinct().join(known.select("text"), "text", "left_anti")
-    encoded = encode(wanted).select(
-        F.lit(encoder_id).alias("encoder_id"), "text", "embedding", F.current_timestamp().alias("stored_at")
-    )
-    batch = f"{store.rstrip('/')}/batch={uuid.uuid4().hex}"
-    encoded.write.mode("errorifexists").parquet(batch)
-    return spark.read.parquet(batch).select("encoder_id", "text", "embedding")
+    return store.append(encoder_id, encode(wanted))

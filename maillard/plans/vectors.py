@@ -14,7 +14,7 @@ from maillard.operators import neighbours as nb
 from maillard.operators import similarity as sim
 from maillard.operators.joins import checked_broadcast
 from maillard.operators.scoring import number_rows
-from maillard.operators.embedding import append_vectors, embed_texts, hashed_trigram_encoder, letter_counts
+from maillard.operators.embedding import VectorStore, append_vectors, embed_texts, hashed_trigram_encoder, letter_counts
 from maillard.plans.extracts import ExtractPlan
 from maillard.session import checkpoint_root, run_folder
 from maillard.sources.tables import Corpus
@@ -136,13 +136,14 @@ def food_clusters(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFram
 def incremental_embeddings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Encode, with the letter-count test encoder, texts the store lacks; append them.
 
-    ``store`` is a Parquet folder of extra vectors kept beside the input store;
-    each call gets a fresh one unless given. Returns the rows appended.
+    ``store`` is the folder of a ``VectorStore`` kept beside the input table: with the same
+    folder, a later run encodes new texts only. Without one, the run gets a folder of its own.
+    Returns the rows appended.
     """
-    store = store or run_folder(spark, "vector-store")
+    kept = VectorStore(spark, store or run_folder(spark, "vector-store"))
     texts = _texts(spark, root).unionByName(spark.range(1).select(F.lit(sim.ANCHOR_TEXT).alias("text"))).distinct()
     return append_vectors(
-        spark, texts, Corpus(spark, root).text_vectors(), store, LETTERS_ENCODER,
+        texts, Corpus(spark, root).text_vectors(), kept, LETTERS_ENCODER,
         lambda df: df.select("text", letter_counts(F.col("text")).alias("embedding")),
     )
 
@@ -153,10 +154,10 @@ def embed_food_names(spark: SparkSession, root: str, store: str | None = None) -
     The encoder here is a hashed character-trigram model built inside each
     task; any encoder with the same factory signature plugs in.
     """
-    store = store or run_folder(spark, "vector-store")
+    kept = VectorStore(spark, store or run_folder(spark, "vector-store"))
     texts = _texts(spark, root).unionByName(spark.range(1).select(F.lit(sim.ANCHOR_TEXT).alias("text"))).distinct()
     return append_vectors(
-        spark, texts, Corpus(spark, root).text_vectors(), store, HASHED_ENCODER,
+        texts, Corpus(spark, root).text_vectors(), kept, HASHED_ENCODER,
         lambda df: embed_texts(df, hashed_trigram_encoder),
         usable_only=True,
     )
