@@ -65,3 +65,28 @@ def test_files_with_equal_names_are_one_set(spark):
     names = [(p, n) for p in ("b", "c", "a") for n in ("x", "y")] + [("d", "x")]
     got = studies.name_sets(spark.createDataFrame(names, "path string, name string"))
     assert {(r.path, r.set) for r in got.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")}
+
+
+def test_an_update_ends_as_publishing_everything_at_once(spark, tmp_path):
+    root = scale_dir("sf0.001")
+    corpus = Corpus(spark, root)
+    got = {r.path: r for r in plans.update_published_studies(spark, root, str(tmp_path / "two")).collect()}
+    at_once = plans.StudyPages(spark, root, str(tmp_path / "one"))
+    at_once.publish(corpus.uploads())
+    assert {tuple(r) for r in at_once.uploads().drop("reason").collect()} == {tuple(r) for r in got.values()}
+    updated = plans.StudyPages(spark, root, str(tmp_path / "two"))
+    records = [sorted(tuple(r) for r in s.pages.records().collect()) for s in (updated, at_once)]
+    assert records[0] == records[1]
+    # By plain rules: the newest accepted upload of each study, and rejected ones never replace it.
+    times = {r.path: r.modification_time for r in corpus.uploads().select("path", "modification_time").collect()}
+    study = {r.path: r.study for r in plans.latest_study_uploads(spark, root).collect()}
+    assert set(got) == {p for p in times if p.lower().endswith(".docx")}
+    accepted = [p for p, r in got.items() if r.status in ("published", "superseded")]
+    for p, r in got.items():
+        assert r.study == study.get(p)
+        if p in accepted:
+            rivals = [q for q in accepted if q == p or study.get(p) and study.get(q) == study[p]]
+            assert r.status == ("published" if p == max(rivals, key=lambda q: (times[q], q)) else "superseded")
+    sizes = {p: sum(1 for r in records[0] if r[0] == p and r[1] == "scored") for p in got}
+    assert sizes == {p: r.scored_rows for p, r in got.items()}
+    assert any(r.status == "superseded" for r in got.values())
