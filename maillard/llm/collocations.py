@@ -17,7 +17,7 @@ from maillard.session import run_folder, written
 
 # Windows a task remembers before it spills half of them, words it collects before it counts
 # them, and bytes of text whose windows are merged by one task.
-ENTRIES, CHUNK, PART_BYTES = 1_000_000, 500_000, 24_000_000
+ENTRIES, CHUNK, PART_BYTES = 900_000, 200_000, 24_000_000
 
 COUNTED = "lang string, part int, run binary, word string, places long"
 

@@ -14,6 +14,7 @@ LONGEST = 4
 # Word numbers of a task fit in 21 bits, so three of them make one key.
 BITS = 21
 MASK = (1 << BITS) - 1
+LOW = (1 << 32) - 1
 NOTHING, END = 0, 1
 
 _PUNCTUATION = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -118,23 +119,32 @@ def sorted_runs(windows: np.ndarray, words: list[bytes], parts: int) -> Iterator
 
 def merged_counts(runs: list[bytes], least: int) -> Iterator[tuple[str, int, int]]:
     """Merge the runs of one part; (phrase, words, count) of every phrase of two to four words with ``least`` places."""
-    words, tables = Words(), []
+    words, firsts, lasts, counts = Words(), [], [], []
     for run in runs:
         plain = _ZSTD.decompress(run[8:], int.from_bytes(run[:8], "little"), asbytes=True)
         size, rows, width = np.frombuffer(plain, "<i8", 3).tolist()
         own = np.fromiter(map(words.__getitem__, plain[24 : 24 + size].split(b"\n")), np.int64)
-        table = np.frombuffer(plain[24 + size :], f"<u{width}").reshape(LONGEST + 1, rows)
-        tables.append(np.vstack([own[table[:LONGEST]], table[LONGEST].astype(np.int64)]))
-    table = np.concatenate(tables, axis=1)
-    table = table[:, np.lexsort(table[LONGEST - 1 :: -1][-LONGEST:])]
+        table = np.frombuffer(plain, f"<u{width}", offset=24 + size).reshape(LONGEST + 1, rows)
+        # Two words make one number, so that a part takes little memory and is sorted by two columns.
+        firsts.append(own[table[0]] << 32 | own[table[1]])
+        lasts.append(own[table[2]] << 32 | own[table[3]])
+        counts.append(table[LONGEST].copy())
+    first, last = np.concatenate(firsts), np.concatenate(lasts)
+    firsts.clear(), lasts.clear()
+    order = np.lexsort((last, first))
+    first, last = first[order], last[order]
+    times = np.concatenate(counts)[order].astype(np.int64)
+    counts.clear()
+    del order
     names = list(words)
-    changed = np.zeros(table.shape[1], bool)
-    changed[:1] = True
-    changed[1:] |= table[0, 1:] != table[0, :-1]
+    changed = np.diff(first, prepend=-1) != 0
     for length in range(2, LONGEST + 1):
-        changed[1:] |= table[length - 1, 1:] != table[length - 1, :-1]
+        if length > 2:
+            part = last >> 32 * (LONGEST - length)
+            changed[1:] |= part[1:] != part[:-1]
         starts = np.flatnonzero(changed)
-        counts = np.add.reduceat(table[LONGEST], starts)
-        often = (counts >= least) & (table[length - 1, starts] != NOTHING)
-        for start, count in zip(starts[often].tolist(), counts[often].tolist()):
-            yield b" ".join(names[k] for k in table[:length, start].tolist()).decode("utf-8"), length, count
+        found = np.add.reduceat(times, starts)
+        numbers = [first[starts] >> 32, first[starts] & LOW, last[starts] >> 32, last[starts] & LOW][:length]
+        often = (found >= least) & (numbers[-1] != NOTHING)
+        for *phrase, count in zip(*(n[often].tolist() for n in numbers), found[often].tolist()):
+            yield b" ".join(names[k] for k in phrase).decode("utf-8"), length, count

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,17 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, burst, entries):
     assert got == plain_collocations([r[:2] for r in rows], 4, 30)
 
 
+def test_merging_counted_phrases_takes_little_memory():
+    random = np.random.default_rng(5)
+    windows = np.column_stack([random.integers(2, 40, (200_000, phrase_trie.LONGEST)), np.ones(200_000, np.int64)])
+    runs = [run for _, run in phrase_trie.sorted_runs(windows, [b"w%d" % k for k in range(40)], 1)] * 3
+    tracemalloc.start()
+    assert sum(length == 2 for _, length, _ in phrase_trie.merged_counts(runs, 100)) > 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * len(windows) * len(runs)
+
+
 def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
