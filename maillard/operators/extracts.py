@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maillard.operators.joins import join_by_chunks
+
 ROW_KEY = ["path", "table_index", "row_index"]
 EXTRACT_COLUMNS = ["path", "table_index", "row_index", "cells", "extracted_at"]
 
@@ -26,15 +28,13 @@ def latest_extractions(extracts: DataFrame) -> DataFrame:
 def current_rows(extracts: DataFrame) -> DataFrame:
     """Keep every path's latest extraction only; re-delivered rows count once.
 
-    The semi join is planned by adaptive execution: broadcast when the per-path
-    table measures small at run time, otherwise a shuffle join whose skewed
-    partitions (a very large file) are split. Equal rows are identical, so a
-    plain ``distinct`` removes re-deliveries.
+    A very large file is joined in chunks. Equal rows are identical, so a plain
+    ``distinct`` removes re-deliveries, within the chunks.
     """
     rows = extracts.select(*EXTRACT_COLUMNS)
     latest = latest_extractions(rows)
-    current = rows.join(latest, ["path", "extracted_at"], "left_semi")
-    return current.select(*EXTRACT_COLUMNS).distinct()
+    current = join_by_chunks(rows, latest, ["path", "extracted_at"], "left_semi")
+    return current.distinct().select(*EXTRACT_COLUMNS)
 
 
 def extraction_revisions(extracts: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def extraction_revisions(extracts: DataFrame) -> DataFrame:
     )
     # Each row of the two compared extractions, tagged new or old (joins by name).
     tagged = (
-        rows.join(pairs, "path", "inner")
+        join_by_chunks(rows, pairs, ["path"])
         .where((F.col("extracted_at") == F.col("new_extracted_at")) | (F.col("extracted_at") == F.col("old_extracted_at")))
         .select(
             "path", "table_index", "row_index", "cells",

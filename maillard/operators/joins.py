@@ -1,7 +1,9 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers: an explicit size check before broadcasting, and joins that spread large files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,19 @@ def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     """
     n = side.limit(max_rows + 1).count()
     return F.broadcast(side) if n <= max_rows else side
+
+
+# Rows of a file that may meet in one task because they have the same join key.
+CHUNK_ROWS = 1 << 14
+
+
+def join_by_chunks(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with facts about their file or table: ``side`` has one row at most for each ``on``.
+
+    One file can hold a tenth of all rows, and a join on its path alone sends them all to one
+    task. So they are cut by ``row_index``, and each chunk gets the facts. The result keeps
+    the chunk's number as ``chunk``; ``how`` is inner or left_semi.
+    """
+    cut = rows.withColumn("chunk", F.floor(F.col("row_index") / F.lit(CHUNK_ROWS)))
+    chunks = cut.select(*on, "chunk").distinct().join(side, list(on), how)
+    return cut.join(chunks, [*on, "chunk"], how)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maillard.functions.text import is_measure_text, parse_measure, strip_cell
+from maillard.operators.joins import join_by_chunks
 from maillard.sources.catalogue import (
     CATEGORY_HEADER,
     NAME_HEADER,
@@ -65,7 +66,7 @@ def promote_header(rows: DataFrame, measures: Measures) -> DataFrame:
     """
     facts = header_facts(rows, measures)
     data = rows.where(F.col("row_index") > 0).select(*TABLE_KEY, "row_index", "cells")
-    joined = data.join(facts, TABLE_KEY, "inner")
+    joined = join_by_chunks(data, facts, TABLE_KEY)
     return joined.select(
         *TABLE_KEY,
         "row_index",
@@ -116,7 +117,7 @@ def table_checks(rows: DataFrame, measures: Measures, table_index: int = 0) -> D
     paths = rows.select("path").distinct()
     facts = header_facts(table, measures)
     data = table.where(F.col("row_index") > 0).select("path", "row_index", "cells")
-    per_row = data.join(facts.drop("table_index"), "path", "inner").select(
+    per_row = join_by_chunks(data, facts.drop("table_index"), ["path"]).select(
         "path",
         (F.size("cells") != F.col("ncols")).alias("ragged"),
         _malformed_count(measures).alias("bad"),
@@ -153,7 +154,7 @@ def malformed_cells(rows: DataFrame, measures: Measures, table_index: int = 0) -
         (F.size("missing") == 0) & ~F.col("duplicated")
     )
     data = table.where(F.col("row_index") > 0).select("path", "row_index", "cells")
-    joined = data.join(facts.drop("table_index"), "path", "inner")
+    joined = join_by_chunks(data, facts.drop("table_index"), ["path"])
     bad = joined.select("path", "row_index", F.explode(_malformed_measures(measures)).alias("m"))
     return bad.select("path", "row_index", F.col("m.measure").alias("measure"), F.col("m.raw").alias("raw"))
 
@@ -187,7 +188,7 @@ def typed_rows(rows: DataFrame, checks: DataFrame, measures: Measures, table_ind
     accepted = checks.where(F.col("reason").isNull()).select("path")
     facts = header_facts(table, measures).join(accepted, "path", "left_semi")
     data = table.where(F.col("row_index") > 0).select("path", "row_index", "cells")
-    joined = data.join(facts.drop("table_index"), "path", "inner")
+    joined = join_by_chunks(data, facts.drop("table_index"), ["path"])
     return joined.select(
         "path",
         "row_index",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
-from maillard.operators import summaries
+from maillard.operators import joins, summaries
 from maillard.plans.extracts import ExtractPlan
 
 HEADER = ["Food", "Specification", "CML", "CEL", "GOLD", "G-H1", "MOLD", "MG-H2", "MG-H1/3",
@@ -161,3 +161,12 @@ def test_latest_extraction_wins(spark):
     assert len(cur) == 2 and {r["extracted_at"].replace(tzinfo=None) for r in cur} == {later.replace(tzinfo=None)}
     assert [r["Food"] for r in p.scored.collect()] == ["New"]
     assert p.current.where(F.col("row_index") == 2).count() == 0
+
+
+def test_rows_of_a_large_file_meet_its_facts_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "CHUNK_ROWS", 10)
+    rows = spark.range(400).select(F.lit("f").alias("path"), F.col("id").alias("row_index"))
+    facts = spark.createDataFrame([("f", 7), ("g", 8)], "path string, fact int").hint("merge")
+    found = joins.join_by_chunks(rows, facts, ["path"])
+    assert found.count() == 400 and {r["fact"] for r in found.collect()} == {7}
+    assert found.select("path", "chunk").distinct().count() == 40
