@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
-from maillard.operators import joins, summaries
+from maillard.operators import joins, scoring, summaries
 from maillard.plans.extracts import ExtractPlan
 
 HEADER = ["Food", "Specification", "CML", "CEL", "GOLD", "G-H1", "MOLD", "MG-H2", "MG-H1/3",
@@ -163,6 +163,21 @@ def test_latest_extraction_wins(spark):
     assert p.current.where(F.col("row_index") == 2).count() == 0
 
 
+def test_large_files_are_scored_like_others(spark, monkeypatch):
+    random.seed(4)
+    tables = {f"f{k}": [["Meat", f"Food {random.randint(0, 20)}", str(random.randint(0, 5)), *["nan"] * 8] for _ in range(n)] for k, n in enumerate([1, 2, 40, 90])}
+    scored = lambda: sorted([round(v, 9) if isinstance(v, float) else str(v) for v in row] for row in plan(spark, tables).scored.collect())
+    whole = scored()
+    monkeypatch.setattr(scoring, "WHOLE_FILE_ROWS", 30)
+    assert scored() == whole and len(whole) == 133
+
+
+def test_files_of_ordinary_size_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("f", 1, "Meat", "Beef", 1.0, 2.0)], "path string, row_index int, Category string, Food string, a double, b double")
+    plan_text = scoring.score_whole_files(rows, {"a": "A", "b": "B"})._jdf.queryExecution().executedPlan().toString()
+    assert plan_text.count("Exchange ") == 1
+
+
 def test_rows_of_a_large_file_meet_its_facts_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "CHUNK_ROWS", 10)
     rows = spark.range(400).select(F.lit("f").alias("path"), F.col("id").alias("row_index"))
