@@ -17,8 +17,12 @@ from maillard.sources.tables import Corpus
 
 
 def uploaded_names(files: DataFrame) -> DataFrame:
-    """The food names of every readable upload, kept because grouping reads them several times."""
-    return studies.food_names(word.table_scan(word.scan_word_files(files))).persist(StorageLevel.MEMORY_AND_DISK)
+    """The food names of every readable upload, kept because grouping reads them several times.
+
+    The rows are written first: header and names are found apart, and each file is to be parsed once.
+    """
+    scan = written(word.scan_word_files(files), run_folder(files.sparkSession, "word-rows"))
+    return studies.food_names(word.table_scan(scan)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def file_similarity(spark: SparkSession, root: str) -> DataFrame:

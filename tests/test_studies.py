@@ -10,7 +10,7 @@ import pytest
 from conftest import scale_dir
 from maillard.operators import studies
 from maillard.operators.components import least_reachable
-from maillard.operators.set_similarity import similar_sets
+from maillard.operators.set_similarity import possible_pairs, similar_sets
 from maillard.plans import studies as plans
 from maillard.sources.tables import Corpus
 
@@ -34,6 +34,18 @@ def test_similar_sets_are_those_of_all_pairs(spark, part):
     assert {tuple(r) for r in similar_sets(members, part).collect()} == plain_pairs(sets, *part)
 
 
+def test_sets_with_few_common_items_are_not_compared(spark):
+    """Every two of these sets have rare items in common, but only the copies are similar."""
+    random = np.random.RandomState(7)
+    sets = {f"s{k:03}": set(random.choice(300, 40, replace=False).tolist()) for k in range(200)}
+    for k in range(0, 20, 2):
+        sets[f"s{k + 1:03}"] = sets[f"s{k:03}"] - {min(sets[f"s{k:03}"])}
+    members = spark.createDataFrame([(s, str(i)) for s, items in sets.items() for i in items], "set string, item string")
+    pairs = {(r.a, r.b) for r in possible_pairs(members, (1, 2)).collect()}
+    assert pairs >= {(a, b) for a, b, *_ in plain_pairs(sets, 1, 2)}
+    assert len(pairs) < 50
+
+
 def test_least_reachable_in_chains_and_stars(spark):
     chain = [(f"c{k:03}", f"c{k + 1:03}") for k in range(70)]
     star = [("z", f"s{k:03}") for k in range(200)]
