@@ -20,7 +20,8 @@ def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     many links is no burden for one task. No list of nodes leaves the executors.
     """
     spark, folder = nodes.sparkSession, run_folder(nodes.sparkSession, "components")
-    both = written(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), f"{folder}/links")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
+    both = written(links.where("a != b").select(ways).select("way.*").distinct(), f"{folder}/links")
     points = written(nodes.select("node", F.col("node").alias("root")).distinct(), f"{folder}/0")
     done, k = False, 0
     while not done:
