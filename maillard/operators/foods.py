@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maillard.functions.labels import suffix_label
-from maillard.operators.ranges import medians, running_total
+from maillard.operators.ranges import column_medians, medians, running_total
 from maillard.operators.scoring import add_group_sums, attach_percentiles
 from maillard.session import run_folder, written
 from maillard.sources.catalogue import SUM_PREFIXES, Measures, scored_columns
@@ -20,14 +20,10 @@ def combined_measures(typed: DataFrame, measures: Measures) -> DataFrame:
     Within a file a food's values give one median, and the files' medians give the food's,
     so every file weighs the same however often it lists the food.
     """
-    named = typed.where("Food != ''")
-    foods = named.select("Food", "path").distinct().groupBy("Food").agg(F.count("*").alias("Files"))
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in measures.columns]))
-    values = named.select("path", "Food", cells.alias("cell")).select("path", "Food", "cell.*")
-    by_file = medians(values, ["Food", "measure", "path"], "value", "value")
-    merged = medians(by_file, ["Food", "measure"], "value", "value")
-    wide = merged.groupBy("Food").agg(*[F.max(F.when(F.col("measure") == c, F.col("value"))).alias(c) for c in measures.columns])
-    return foods.join(wide, "Food", "left")
+    named = typed.where("Food != ''").select("path", "Food", *measures.columns)
+    by_file = written(column_medians(named, ["path", "Food"], measures.columns), run_folder(typed.sparkSession, "file-medians"))
+    files = by_file.groupBy("Food").agg(F.count("*").alias("Files"))
+    return files.join(column_medians(by_file, ["Food"], measures.columns), "Food")
 
 
 def merged_table(typed: DataFrame, measures: Measures) -> DataFrame:

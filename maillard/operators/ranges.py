@@ -52,3 +52,24 @@ def medians(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataF
     lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
     middle = ordered.withColumn("_hits", holds(lower).cast("int") + holds(upper).cast("int")).where("_hits > 0")
     return halfway.unionByName(middle.groupBy(*group).agg((F.sum(F.col(value) * F.col("_hits")) / 2).alias(name)))
+
+
+# Groups with more rows than this are ranked in ranges instead of being gathered.
+WHOLE_GROUP_ROWS = 100_000
+
+
+def column_medians(df: DataFrame, group: Sequence[str], columns: Sequence[str], whole: int = WHOLE_GROUP_ROWS) -> DataFrame:
+    """The exact medians of several columns per group: (group..., columns...), null without values.
+
+    The rows are shuffled once, as they are, and groups of ordinary size are gathered. Only the
+    few groups of more than ``whole`` rows are taken apart by column (see ``medians``). Columns
+    of ``group`` must not be null.
+    """
+    counts = df.groupBy(*group).agg(F.count("*").alias("_n")).where(F.col("_n") > whole).select(*group)
+    large = F.broadcast(written(counts, run_folder(df.sparkSession, "large-groups")))
+    found = df.join(large, list(group), "left_anti").repartition(*group).groupBy(*group).agg(*[F.median(c).alias(c) for c in columns])
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).alias("_value")) for c in columns])).alias("_cell")
+    values = df.join(large, list(group), "left_semi").select(*group, cells).select(*group, "_cell.*")
+    middle = medians(values, [*group, "_column"], "_value", "_value")
+    wide = middle.groupBy(*group).agg(*[F.max(F.when(F.col("_column") == c, F.col("_value"))).alias(c) for c in columns])
+    return found.unionByName(large.join(wide, list(group), "left"))

@@ -7,7 +7,7 @@ from statistics import median
 import numpy as np
 from pyspark.sql import functions as F
 
-from maillard.operators.ranges import medians, running_total
+from maillard.operators.ranges import column_medians, medians, running_total
 
 
 def test_medians_of_groups_of_any_size(spark):
@@ -18,6 +18,15 @@ def test_medians_of_groups_of_any_size(spark):
     assert {g: m for g, m in got.items() if g is not None} == {g: median(vs) for g, vs in values.items()}
 
 
+def test_column_medians_of_gathered_and_large_groups(spark):
+    random = np.random.RandomState(3)
+    rows = [(g, float(x), None if g == 2 or x > 60 else float(x) / 10) for g, n in enumerate([1, 2, 7, 40, 501]) for x in random.randint(0, 99, n)]
+    got = column_medians(spark.createDataFrame(rows, "g int, v double, w double"), ["g"], ["v", "w"], whole=20).collect()
+    middle = lambda values: median(values) if values else None
+    want = {(g, *(middle([r[c] for r in rows if r[0] == g and r[c] is not None]) for c in (1, 2))) for g in range(5)}
+    assert {tuple(r) for r in got} == want and len(got) == 5
+
+
 def test_running_total_cuts_a_large_group(spark):
     rows = spark.range(20_000).select((F.col("id") % 50 == 0).alias("rare"), F.hash("id").alias("key"), "id")
     got = running_total(rows, ["rare"], ["key", "id"], F.lit(2), "before").toPandas()
