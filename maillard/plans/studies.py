@@ -64,7 +64,7 @@ class StudyPages:
         """
         scan = written(word.scan_word_files(files), run_folder(self.spark, "word-rows"))
         rows = word.table_scan(scan)
-        plan = ExtractPlan(self.spark, self.root, current=rows)
+        plan = ExtractPlan(self.spark, self.root, current=rows, stored=True)
         folder = self.status.new_folder()
         uploads = written(self._judged(files, scan, plan), folder)
         chosen = uploads.where("status = 'published'").select("path")

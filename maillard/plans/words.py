@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maillard.plans.extracts import ExtractPlan
 from maillard.plans.publish import default_output, publish_plan
 from maillard.operators import summaries
-from maillard.session import checkpoint_root
+from maillard.session import checkpoint_root, run_folder, written
 from maillard.sources import word
 from maillard.sources.tables import Corpus
 
@@ -18,9 +18,9 @@ def _scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_plan(spark: SparkSession, root: str, scan: DataFrame | None = None) -> ExtractPlan:
-    """The scoring stages over the tables read from Word files (one extraction each)."""
-    scan = scan if scan is not None else _scan(spark, root)
-    return ExtractPlan(spark, root, current=word.table_scan(scan))
+    """The scoring stages over the tables read from Word files (one extraction each); ``scan`` is one that is stored."""
+    rows = word.table_scan(_scan(spark, root) if scan is None else scan)
+    return ExtractPlan(spark, root, current=rows, stored=scan is not None)
 
 
 def docx_table_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def word_file_summary_by_label(spark: SparkSession, root: str) -> DataFrame:
 def publish_word_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole job on uploaded Word files; returns one manifest row per .docx path."""
     checkpoint_root(spark)
-    scan = _scan(spark, root).checkpoint()
+    scan = written(_scan(spark, root), run_folder(spark, "word-rows"))
     plan = word_plan(spark, root, scan)
     out = out or default_output(spark, "published-word-files", root)
     files = word.docx_files(Corpus(spark, root).word_files()).select("path")
